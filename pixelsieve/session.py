@@ -89,3 +89,26 @@ def local_path(uri: str) -> str:
 def makedirs(uri: str) -> None:
     if "://" not in uri or uri.startswith("file:"):
         os.makedirs(local_path(uri), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, wherever the driver runs.
+
+    The package is zipped once per application and handed to Spark with
+    ``addPyFile``, which copies it to every executor.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="pixelsieve-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "pixelsieve"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="pixelsieve")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
