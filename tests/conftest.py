@@ -25,13 +25,14 @@ def sf_dir(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="pixelsieve-tests-")
     session = build_session("pixelsieve-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "4g",
     })
-    session.sparkContext.setCheckpointDir(scratch)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        scratch = tempfile.mkdtemp(prefix="pixelsieve-tests-")
+        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
