@@ -23,7 +23,15 @@ SCORE_KEY = ("run_id", "model", "origin")
 
 
 def distinct_scores(scores: DataFrame, key: Sequence[str] = SCORE_KEY) -> DataFrame:
-    """Count each repeated prediction row once (repeats are identical)."""
+    """Count each repeated prediction row once (repeats are identical).
+
+    The probability array is split into two doubles first, so the
+    de-duplication is a hash aggregate with map-side combining rather than a
+    sort-based one.
+    """
+    if "probability" in scores.columns:
+        probs = F.col("probability")
+        scores = scores.withColumn("p_real", probs[0]).withColumn("p_fake", probs[1]).drop("probability")
     return scores.dropDuplicates(list(key))
 
 
@@ -182,8 +190,7 @@ def confident_errors(scored: DataFrame, n: int = 10) -> DataFrame:
     """
     wrong = scored.where(F.col("prediction") != F.col("label")).select(
         *GROUP, "origin", "label", "prediction",
-        F.when(F.col("prediction") == 1, F.col("probability")[1])
-        .otherwise(F.col("probability")[0]).alias("confidence"))
+        F.when(F.col("prediction") == 1, F.col("p_fake")).otherwise(F.col("p_real")).alias("confidence"))
     w = Window.partitionBy(*GROUP).orderBy(F.col("confidence").desc(), F.col("origin").asc())
     ranked = wrong.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(*GROUP, F.col("rank").cast("int").alias("rank"), "origin", "label",
@@ -192,7 +199,7 @@ def confident_errors(scored: DataFrame, n: int = 10) -> DataFrame:
 
 def score_histogram(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Counts of P(FAKE) in equal bins per model and true label (runs pooled)."""
-    p = F.col("probability")[1]
+    p = F.col("p_fake")
     b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
     counts = scored.select("model", "label", b.alias("bin")).groupBy("model", "label", "bin") \
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -233,7 +240,7 @@ QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 def approx_score_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Sketch-based quantiles of P(FAKE); each task merges a bounded sketch."""
-    q = F.percentile_approx(F.col("probability")[1], list(QUANTILES), accuracy)
+    q = F.percentile_approx(F.col("p_fake"), list(QUANTILES), accuracy)
     agg = scored.groupBy("model", "label").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))
     names = ("p05", "p25", "p50", "p75", "p95")
     return agg.select("model", "label", "n_rows", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
@@ -249,8 +256,7 @@ def approx_origins_per_run(scores: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def preview_rows(scores: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct predictions in key order (a top-k, not a sort)."""
-    rows = distinct_scores(scores).select(
-        *SCORE_KEY, "label", "prediction", F.col("probability")[1].alias("p_fake"))
+    rows = distinct_scores(scores).select(*SCORE_KEY, "label", "prediction", "p_fake")
     return rows.orderBy(*SCORE_KEY).limit(n)
 
 

@@ -30,16 +30,21 @@ def latest_per_key(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_features(features: DataFrame) -> DataFrame:
-    """Per origin, the latest extraction, a usable one winning ties."""
+def latest_features(features: DataFrame, keep_flag: bool = False) -> DataFrame:
+    """Per origin, the latest extraction, a usable one winning ties.
+
+    Usability is computed before the shuffle as a flag, so a caller that
+    needs only keys lets Catalyst drop the embedding from the exchange.
+    """
     ranked = features.withColumn("_usable", is_usable())
     latest = latest_per_key(ranked, "origin", [F.col("extracted_at").desc(), F.col("_usable").desc()])
-    return latest.drop("_usable")
+    return latest if keep_flag else latest.drop("_usable")
 
 
 def feature_set(features: DataFrame) -> DataFrame:
     """Training and test rows: latest extraction per origin, usable, labelled 0/1."""
-    return latest_features(features).where(is_usable() & F.col("label").isin(0, 1))
+    latest = latest_features(features, keep_flag=True)
+    return latest.where(F.col("_usable") & F.col("label").isin(0, 1)).drop("_usable")
 
 
 def embedding_to_vector(features: DataFrame, embedding: str = "embedding",

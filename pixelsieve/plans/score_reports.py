@@ -108,8 +108,7 @@ def metrics_readback(spark: SparkSession, base_dir: str, out_path: str | None =
 def predictions_sink(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Store predictions keyed by image and read them back with the declared schema."""
     rows = E.distinct_scores(_scores(spark, base_dir)).select(
-        "run_id", "model", "origin", "label", "prediction",
-        F.col("probability")[0].alias("p_real"), F.col("probability")[1].alias("p_fake"))
+        "run_id", "model", "origin", "label", "prediction", "p_real", "p_fake")
     path = out_path or work_path(spark, "predictions")
     return write_and_read_back(spark, rows, path, schemas.PREDICTIONS)
 
