@@ -248,3 +248,37 @@ def verify_stages(spark: SparkSession, stages: Mapping[str, tuple], expected: Ma
     out = report.join(exp, "stage", "left")
     return out.select("stage", "readable", "n_rows", "expected",
                       count_status(F.col("n_rows"), F.col("expected")).alias("status"), "bad_vectors")
+
+
+def label_consistency(features: DataFrame) -> DataFrame:
+    """Feature rows whose stored split or label differs from what the path says."""
+    rows = features.select(
+        F.col("split").alias("stored_split"), split_from_path("origin").alias("path_split"),
+        F.col("label").alias("stored_label"), label_from_path("origin").alias("path_label"))
+    differs = ~F.col("stored_split").eqNullSafe(F.col("path_split")) | \
+        ~F.col("stored_label").eqNullSafe(F.col("path_label"))
+    return rows.where(differs).groupBy("stored_split", "path_split", "stored_label", "path_label") \
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def scoring_coverage(scored: DataFrame, features: DataFrame) -> DataFrame:
+    """Per run and model: held-out feature rows scored, and scores of unknown images.
+
+    ``scored`` holds de-duplicated held-out predictions. Both sides are reduced
+    to one row per origin (or per run, model and origin) before the join, so
+    the join key's frequency is bounded by the number of runs.
+    """
+    usable_test = (features.where(is_usable() & (F.col("split") == "test") & F.col("label").isin(0, 1))
+                   .select("origin").distinct().withColumn("usable_test", F.lit(True)))
+    known = features.select("origin").distinct().withColumn("known", F.lit(True))
+    n_featured = usable_test.agg(F.count(F.lit(1))).scalar()
+    keys = scored.select("run_id", "model", "origin")
+    joined = keys.join(usable_test, "origin", "left").join(known, "origin", "left")
+    per_run = joined.groupBy("run_id", "model").agg(
+        F.count(F.lit(1)).alias("scored_test"),
+        F.count(F.when(F.col("usable_test"), 1)).alias("covered"),
+        F.count(F.when(F.col("known").isNull(), 1)).alias("unknown_origins"))
+    return per_run.withColumn("featured_test", n_featured).select(
+        "run_id", "model", "scored_test", "covered", "featured_test",
+        F.try_divide(F.col("covered").cast("double"), F.col("featured_test").cast("double")).alias("coverage"),
+        "unknown_origins")

@@ -88,8 +88,23 @@ def upsert_features(spark: SparkSession, base_dir: str, store_path: str | None =
     return store.select("origin", "extracted_at", "label", "split", FT.n_values().alias("n_values"))
 
 
+def label_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.label_consistency(_features(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
+LABEL_CONSISTENCY_SQL = """
+WITH r AS (
+  SELECT split AS stored_split, CASE WHEN contains(origin, '/train/') THEN 'train' ELSE 'test' END AS path_split,
+    label AS stored_label,
+    (CASE WHEN contains(origin, '/FAKE/') THEN 1 WHEN contains(origin, '/REAL/') THEN 0 ELSE -1 END)::INTEGER
+      AS path_label
+  FROM image_features)
+SELECT stored_split, path_split, stored_label, path_label, count(*) AS n_rows FROM r
+WHERE stored_split IS DISTINCT FROM path_split OR stored_label IS DISTINCT FROM path_label GROUP BY ALL
+"""
+
 SCHEMA_AUDIT_SQL = """
 WITH d AS (SELECT * FROM (VALUES ('origin', 'string', 1), ('embedding', 'array<float>', 2),
                                  ('label', 'int', 3), ('split', 'string', 4),

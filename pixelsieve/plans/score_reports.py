@@ -97,6 +97,12 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.preview_rows(_scores(spark, base_dir))
 
 
+def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the usable held-out feature set each run scored, and scores of unknown images."""
+    from pixelsieve.operators.audit import scoring_coverage as coverage
+    return coverage(_heldout(spark, base_dir), read_table(spark, base_dir, "image_features"))
+
+
 def metrics_readback(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the per-run metrics table and return it as read back by its reader."""
     known = E.scored_set(_scores(spark, base_dir), split=None, known_labels=True)
@@ -306,3 +312,16 @@ SELECT run_id, count(*) AS n_rows, count(DISTINCT origin) AS approx_images,
   count(DISTINCT model) AS n_models
 FROM image_scores GROUP BY run_id
 """
+
+SCORING_COVERAGE_SQL = f"""
+WITH s AS ({HELDOUT_SQL}),
+u AS (SELECT DISTINCT origin FROM image_features
+      WHERE len(embedding) = 1280 AND split = 'test' AND label IN (0, 1)),
+k AS (SELECT DISTINCT origin FROM image_features)
+SELECT run_id, model, count(*) AS scored_test, count(u.origin) AS covered,
+  (SELECT count(*) FROM u) AS featured_test,
+  count(u.origin)::DOUBLE / nullif((SELECT count(*) FROM u), 0) AS coverage,
+  count(*) FILTER (WHERE k.origin IS NULL) AS unknown_origins
+FROM s LEFT JOIN u ON s.origin = u.origin LEFT JOIN k ON s.origin = k.origin
+GROUP BY run_id, model
+"""

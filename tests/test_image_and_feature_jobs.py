@@ -32,6 +32,7 @@ CASES = [
     (FJ.stage_sink_job, FJ.STAGE_SINK_SQL),
     (FJ.hash_split, FJ.HASH_SPLIT_SQL),
     (FJ.upsert_features, FJ.UPSERT_FEATURES_SQL),
+    (FJ.label_consistency, FJ.LABEL_CONSISTENCY_SQL),
 ]
 
 ORDERED = [

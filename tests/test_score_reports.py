@@ -26,6 +26,7 @@ CASES = [
     (R.daily_quality_trend, R.DAILY_QUALITY_TREND_SQL),
     (R.metrics_readback, R.METRICS_READBACK_SQL),
     (R.predictions_sink, R.PREDICTIONS_SINK_SQL),
+    (R.scoring_coverage, R.SCORING_COVERAGE_SQL),
 ]
 
 
