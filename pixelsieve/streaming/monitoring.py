@@ -9,19 +9,13 @@ row counts in its own hour or run however late it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pixelsieve.operators.features import latest_per_key
 from pixelsieve.schemas import SCORES
-from pixelsieve.session import ship_package
-from pixelsieve.streaming.sinks import per_batch_writer, prefer_rocksdb_state, read_latest_batch
+from pixelsieve.streaming.sinks import batch_folder, per_batch_writer, prefer_rocksdb_state, read_latest_batch, \
+    write_batch
 
 SCORE_KEY = ["run_id", "model", "origin"]
 HOUR_MICROS = 3_600_000_000
@@ -61,70 +55,109 @@ def read_fake_rate_windows(spark: SparkSession, result_path: str) -> DataFrame:
     return read_latest_batch(spark, result_path)
 
 
-PROGRESS_STATE = ("n_rows long, first_us long, last_us long, n_late long, n_labelled long, "
-                  "n_correct long, pending array<long>")
-PROGRESS_OUT = ("run_id string, model string, n_rows long, first_scored timestamp, last_scored timestamp, "
-                "n_late long, accuracy double")
+GROUP = ["run_id", "model"]
+
+
+def _read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The table a micro-batch wrote, or an empty one before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(path, batch_id))
+
+
+def _has_version(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        spark.read.parquet(batch_folder(path, batch_id)).schema
+        return True
+    except Exception:
+        return False
+
 
+GROUPS_SCHEMA = ("run_id string, model string, n_rows long, first_us long, last_us long, n_late long, "
+                 "n_labelled long, n_correct long")
+PENDING_SCHEMA = "run_id string, model string, ts_us long"
 
-def _progress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new rows of one (run_id, model) into its running progress.
 
-    Only timestamps within an hour of the run's latest one are kept: the
-    latest time never decreases, so anything further below is late for good
-    and is just counted.
+def advance_progress(previous_groups: DataFrame, previous_pending: DataFrame,
+                     batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold one micro-batch of (run_id, model, label, prediction, ts_us) into the running progress.
+
+    Returns the new per-group counters and the rows not yet late. A row is
+    late once it is more than an hour below its group's newest time; that
+    time only grows, so late rows are counted and dropped. The pending rows
+    stay a distributed table; they meet the per-group times through a join
+    with the (small) group table, which adaptive execution broadcasts when
+    its measured size allows.
     """
-    if state.exists:
-        n, first, last, late, lab, correct, pending = state.get
-        pending = np.asarray(pending if pending is not None else [], dtype=np.int64)
-    else:
-        n, first, last, late, lab, correct = 0, None, None, 0, 0, 0
-        pending = np.zeros(0, dtype=np.int64)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        n += len(ts)
-        first = int(ts.min()) if first is None else min(first, int(ts.min()))
-        last = int(ts.max()) if last is None else max(last, int(ts.max()))
-        known = pdf["label"].isin([0, 1]).to_numpy()
-        lab += int(known.sum())
-        correct += int((known & (pdf["prediction"].to_numpy() == pdf["label"].to_numpy())).sum())
-        pending = np.concatenate([pending, ts])
-    if last is not None:
-        is_late = pending < last - HOUR_MICROS
-        late += int(is_late.sum())
-        pending = pending[~is_late]
-    state.update((n, first, last, late, lab, correct, pending.tolist()))
-    yield pd.DataFrame({
-        "run_id": [key[0]], "model": [key[1]], "n_rows": [n],
-        "first_scored": [pd.Timestamp(first, unit="us", tz="UTC")],
-        "last_scored": [pd.Timestamp(last, unit="us", tz="UTC")],
-        "n_late": [late], "accuracy": [correct / lab if lab else None]})
+    known = F.col("label").isin(0, 1)
+    fresh = batch.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("b_rows"), F.min("ts_us").alias("b_first"), F.max("ts_us").alias("b_last"),
+        F.count(F.when(known, 1)).alias("b_labelled"),
+        F.count(F.when(known & (F.col("prediction") == F.col("label")), 1)).alias("b_correct"))
+    merged = previous_groups.join(fresh, GROUP, "full")
+
+    def total(a, b):
+        return (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))).cast("long")
+
+    counters = merged.select(
+        *GROUP, total("n_rows", "b_rows").alias("n_rows"),
+        F.least("first_us", "b_first").alias("first_us"), F.greatest("last_us", "b_last").alias("last_us"),
+        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+        total("n_labelled", "b_labelled").alias("n_labelled"), total("n_correct", "b_correct").alias("n_correct"))
+    rows = previous_pending.unionByName(batch.select(*GROUP, "ts_us"))
+    placed = rows.join(counters.select(*GROUP, "last_us"), GROUP).withColumn(
+        "late", F.col("ts_us") < F.col("last_us") - F.lit(HOUR_MICROS))
+    newly_late = placed.where("late").groupBy(*GROUP).agg(F.count(F.lit(1)).alias("now_late"))
+    groups = counters.join(newly_late, GROUP, "left").select(
+        *GROUP, "n_rows", "first_us", "last_us",
+        (F.col("n_late") + F.coalesce("now_late", F.lit(0))).alias("n_late"), "n_labelled", "n_correct")
+    pending = placed.where(~F.col("late")).select(*GROUP, "ts_us")
+    return groups, pending
+
+
+def progress_report(groups: DataFrame) -> DataFrame:
+    return groups.select(
+        *GROUP, "n_rows", F.timestamp_micros("first_us").alias("first_scored"),
+        F.timestamp_micros("last_us").alias("last_scored"), "n_late",
+        F.try_divide(F.col("n_correct").cast("double"), F.col("n_labelled").cast("double")).alias("accuracy"))
 
 
 def start_run_progress(spark: SparkSession, landing_path: str, result_path: str, checkpoint: str,
                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Per (run_id, model) progress, emitted for the groups each batch touches."""
+    """Per (run_id, model) progress, folded in micro-batch by micro-batch.
+
+    Each batch reads the previous batch's counters and pending rows and
+    writes its own version, so a replayed batch recomputes the same version
+    and the result is exact however late a row arrives.
+    """
     prefer_rocksdb_state(spark)
-    ship_package(spark)
     rows = score_stream(spark, landing_path, max_files_per_trigger).select(
-        "run_id", "model", "label", "prediction", F.unix_micros("scored_at").alias("ts_us"))
-    progress = rows.groupBy("run_id", "model").applyInPandasWithState(
-        _progress, PROGRESS_OUT, PROGRESS_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = (progress.writeStream.outputMode("update")
-              .foreachBatch(per_batch_writer(lambda b: {result_path: b}))
-              .option("checkpointLocation", checkpoint))
+        *GROUP, "label", "prediction", F.unix_micros("scored_at").alias("ts_us"))
+    groups_path, pending_path = f"{result_path}/groups", f"{result_path}/pending"
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        previous = batch_id - 1
+        while previous >= 0 and not _has_version(session, groups_path, previous):
+            previous -= 1
+        batch = batch.persist()
+        try:
+            groups, pending = advance_progress(_read_version(session, groups_path, previous, GROUPS_SCHEMA),
+                                               _read_version(session, pending_path, previous, PENDING_SCHEMA),
+                                               batch)
+            write_batch(pending, pending_path, batch_id)
+            write_batch(groups, groups_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_run_progress(spark: SparkSession, result_path: str) -> DataFrame:
-    """The latest emitted progress row of each run and model."""
-    rows = spark.read.parquet(result_path)
-    latest = latest_per_key(rows.withColumn("_k", F.concat_ws("\u0000", "run_id", "model")), "_k",
-                            [F.col("batch_id").desc()])
-    return latest.drop("_k", "batch_id")
+    """The running progress of each run and model after the newest micro-batch."""
+    return progress_report(read_latest_batch(spark, f"{result_path}/groups"))
 
 
 # Reference SQL (DuckDB) of the monitors' final results over the whole table.
