@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pixelsieve.functions import images as I
 from pixelsieve.functions.paths import label_from_path, split_from_path
-from pixelsieve.session import ensure_checkpoint_dir
 from pixelsieve.sources.sinks import write_parquet
 
 
@@ -45,22 +44,21 @@ def quarantine_invalid_images(spark: SparkSession, images: DataFrame, clean_path
                               quarantine_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the clean set and the quarantine with reasons; return both and a reconciliation.
 
-    The classification is computed once and written twice from a
-    checkpointed copy, so both tables come from the same pass over the input.
+    The classification is a deterministic JVM expression, so each output
+    re-derives it from the input scan (two reads) instead of materialising a
+    full copy of the images first. The reconciliation compares the input
+    count with the rows read back from both tables.
     """
-    ensure_checkpoint_dir(spark)
     classified = classify_for_quarantine(images)
-    staged = classified.checkpoint(eager=True)
-    write_parquet(staged.where("accepted").select("origin", "image", "label", "split"),
+    write_parquet(classified.where("accepted").select("origin", "image", "label", "split"),
                   clean_path, partition_by=("split",))
-    write_parquet(staged.where(~F.col("accepted")).select("origin", "image", "label", "split", "reason"),
+    write_parquet(classified.where(~F.col("accepted")).select("origin", "image", "label", "split", "reason"),
                   quarantine_path)
     clean = spark.read.parquet(clean_path)
     quarantined = spark.read.parquet(quarantine_path)
-    counts = (staged.groupBy().agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(F.col("accepted"), 1)).alias("clean_rows"),
-        F.count(F.when(~F.col("accepted"), 1)).alias("quarantined_rows")))
+    counts = images.agg(F.count(F.lit(1)).alias("input_rows")) \
+        .withColumn("clean_rows", clean.agg(F.count(F.lit(1))).scalar()) \
+        .withColumn("quarantined_rows", quarantined.agg(F.count(F.lit(1))).scalar())
     return clean, quarantined, counts
 
 

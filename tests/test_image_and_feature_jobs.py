@@ -96,3 +96,30 @@ def test_embedding_vectors_widen_values(spark):
     for r in rows:
         assert any(len(e) == len(r.features) and all(abs(a - b) < 1e-6 for a, b in zip(e, r.features.toArray()))
                    for e in by_origin[r.origin])
+
+
+def test_quarantine_reconciles(spark, tmp_path):
+    from pixelsieve.operators import validation as V
+    from pixelsieve.sources.tables import read_table
+    images = read_table(spark, sf_dir("odd"), "scanned_images")
+    _, _, counts = V.quarantine_invalid_images(spark, images, f"file://{tmp_path}/c", f"file://{tmp_path}/q")
+    row = counts.first()
+    assert row.input_rows == row.clean_rows + row.quarantined_rows and row.quarantined_rows > 0
+
+
+def test_verify_stages_reports_missing_stage(spark, tmp_path):
+    import os
+    from pixelsieve.plans import verification
+    for name in ("image_files", "scanned_images", "image_scores"):
+        os.symlink(os.path.join(sf_dir("sf0.01"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    rows = {r.stage: r for r in verification.verify_stages(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"files", "images", "features", "scores"}
+    assert rows["features"].readable is False and rows["features"].n_rows is None
+    assert rows["features"].status == "empty"
+    assert rows["images"].readable and rows["images"].n_rows > 0 and rows["images"].status == "short"
+
+
+def test_verify_stages_matches_sql(spark):
+    from pixelsieve.plans import verification
+    base = sf_dir("odd")
+    assert_same_rows(verification.verify_stages(spark, base), duck(base), verification.VERIFY_STAGES_SQL)
