@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelsieve import schemas
@@ -12,7 +12,7 @@ from pixelsieve.operators import features as FT
 from pixelsieve.operators import models as ML
 from pixelsieve.session import work_path
 from pixelsieve.sources.sinks import write_and_read_back, write_parquet
-from pixelsieve.sources.tables import read_table
+from pixelsieve.sources.tables import cached_table, read_table
 
 REJECT_SUPERSEDED = "superseded"
 REJECT_UNUSABLE = "unusable_embedding"
@@ -22,7 +22,6 @@ REJECT_LABEL = "unknown_label"
 def classify_feature_rows(features: DataFrame) -> DataFrame:
     """Every feature row with a reason it is left out of training and testing (NULL if kept)."""
     ranked = features.withColumn("_usable", FT.is_usable())
-    from pyspark.sql import Window
     w = Window.partitionBy("origin").orderBy(F.col("extracted_at").desc(), F.col("_usable").desc())
     ranked = ranked.withColumn("_rn", F.row_number().over(w))
     reason = (F.when(F.col("_rn") > 1, REJECT_SUPERSEDED)
@@ -37,24 +36,19 @@ def _feature_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the forest on the training rows and report its size and training fit."""
-    train = FT.split_by_column(_feature_set(spark, base_dir), "train").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached_table(FT.split_by_column(_feature_set(spark, base_dir), "train")) as train:
         n_train = train.count()
         model = ML.fit_random_forest(train)
         acc = ML.train_accuracy(model, train)
-    finally:
-        train.unpersist()
     return ML.forest_summary(spark, model, n_train, acc)
 
 
 def train_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    train = FT.split_by_column(_feature_set(spark, base_dir), "train").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    """Fit the logistic regression on the training rows and report its size and training fit."""
+    with cached_table(FT.split_by_column(_feature_set(spark, base_dir), "train")) as train:
         n_train = train.count()
         model = ML.fit_logistic_regression(train)
         acc = ML.train_accuracy(model, train)
-    finally:
-        train.unpersist()
     return ML.logistic_summary(spark, model, n_train, acc)
 
 

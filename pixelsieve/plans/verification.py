@@ -15,8 +15,12 @@ REFERENCE_EXPECTED_ROWS = {"files": 120_000, "images": 120_000, "features": 120_
 
 
 def verify_stages(spark: SparkSession, base_dir: str,
-                  expected: Mapping[str, int] | None = None) -> DataFrame:
-    """Readability, row counts against expectations, and every feature vector's length."""
+                  expected: Mapping[str, int] | None = None, model_path: str | None = None) -> DataFrame:
+    """Readability, row counts against expectations, and every feature vector's length.
+
+    With ``model_path``, a 'model' stage reports whether the saved model's
+    metadata is readable; its row count is the number of stored trees.
+    """
     def opener(name):
         return lambda: read_table(spark, base_dir, name)
 
@@ -26,7 +30,25 @@ def verify_stages(spark: SparkSession, base_dir: str,
         "features": (opener("image_features"), None, True),
         "scores": (opener("image_scores"), None, False),
     }
-    return verify(spark, stages, expected or REFERENCE_EXPECTED_ROWS)
+    if model_path is not None:
+        stages["model"] = (lambda: model_trees(spark, model_path), None, False)
+    return verify(spark, stages, {**REFERENCE_EXPECTED_ROWS, **(expected or {})})
+
+
+def model_trees(spark: SparkSession, model_path: str) -> DataFrame:
+    """The saved model's metadata row joined with its stored trees (one row per tree).
+
+    A model without tree data (for example a logistic regression) counts its
+    metadata line instead.
+    """
+    meta = spark.read.text(f"{model_path}/metadata")
+    meta.schema
+    try:
+        trees = spark.read.parquet(f"{model_path}/treesMetadata")
+        trees.schema
+        return trees
+    except Exception:
+        return meta
 
 
 VERIFY_STAGES_SQL = """

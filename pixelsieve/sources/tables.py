@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,3 +34,17 @@ def stage_scan(spark: SparkSession, path: str,
     """Read any stage output (ingested, feature or prediction table)."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+@contextmanager
+def cached_table(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep ``df`` cached for repeated reads inside the block, released on exit.
+
+    Spilling to disk (rather than memory only) lets a lost executor's blocks
+    be recomputed from lineage without evicting other cached data.
+    """
+    cached = df.persist(level)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

@@ -86,3 +86,15 @@ def test_weighted_metrics_match_published_cells(spark):
     never = spark.createDataFrame([(0, 3, 0, 1, 4)], cells.schema).select(
         M.accuracy().alias("a"), M.weighted_precision().alias("p"), M.weighted_f1().alias("f")).first()
     assert (never.a, never.p) == (0.75, 0.5625) and abs(never.f - 0.6428571429) < 1e-9
+
+
+def test_verify_stages_checks_a_saved_model(spark, tmp_path):
+    from pixelsieve.plans import verification
+    out = f"file://{tmp_path}/run"
+    MJ.train_evaluate_logistic(spark, sf_dir("sf0.001"), out_dir=out)
+    rows = {r.stage: r for r in verification.verify_stages(
+        spark, sf_dir("sf0.001"), expected={"model": 1}, model_path=f"{out}/model").collect()}
+    assert rows["model"].readable and rows["model"].n_rows == 1 and rows["model"].status == "ok"
+    missing = {r.stage: r for r in verification.verify_stages(
+        spark, sf_dir("sf0.001"), model_path=f"{out}/nothing").collect()}
+    assert missing["model"].readable is False
