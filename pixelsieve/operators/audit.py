@@ -63,8 +63,8 @@ def file_inventory(listing: DataFrame, children: Sequence[str] = EXPECTED_CLASS_
         F.when(F.coalesce("n_files", F.lit(0)) > 0, "ok").otherwise("missing").alias("status"))
 
 
-# Counts the reference corpus is expected to hold per (split, label).
-REFERENCE_EXPECTED_COUNTS = {("train", 1): 50_000, ("train", 0): 50_000,
+# Images a complete corpus holds per (split, label): 50,000 per class for training, 10,000 for testing.
+FULL_CORPUS_COUNTS = {("train", 1): 50_000, ("train", 0): 50_000,
                              ("test", 1): 10_000, ("test", 0): 10_000}
 
 

@@ -78,7 +78,7 @@ def completeness_check(spark: SparkSession, base_dir: str, expected=None) -> Dat
     """Images (labels from paths) and features (stored labels) against expected counts."""
     images = V.with_path_fields(_images(spark, base_dir)).select("split", "label")
     features = read_table(spark, base_dir, "image_features").select("split", "label")
-    exp = A.expected_table(spark, expected or A.REFERENCE_EXPECTED_COUNTS)
+    exp = A.expected_table(spark, expected or A.FULL_CORPUS_COUNTS)
     return A.completeness_check(spark, {"images": images, "features": features}, exp)
 
 

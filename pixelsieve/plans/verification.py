@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelsieve.operators.audit import verify_stages as verify
 from pixelsieve.sources.tables import read_table
 
-# Row counts of the reference corpus: 120,000 files, images and feature rows,
+# Row counts of a complete corpus: 120,000 files, images and feature rows,
 # and 20,000 held-out predictions.
-REFERENCE_EXPECTED_ROWS = {"files": 120_000, "images": 120_000, "features": 120_000, "scores": 20_000}
+FULL_CORPUS_ROWS = {"files": 120_000, "images": 120_000, "features": 120_000, "scores": 20_000}
 
 
 def verify_stages(spark: SparkSession, base_dir: str,
@@ -32,7 +32,7 @@ def verify_stages(spark: SparkSession, base_dir: str,
     }
     if model_path is not None:
         stages["model"] = (lambda: model_trees(spark, model_path), None, False)
-    return verify(spark, stages, {**REFERENCE_EXPECTED_ROWS, **(expected or {})})
+    return verify(spark, stages, {**FULL_CORPUS_ROWS, **(expected or {})})
 
 
 def model_trees(spark: SparkSession, model_path: str) -> DataFrame:
