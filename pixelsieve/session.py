@@ -30,6 +30,7 @@ def build_session(app_name: str = "pixelsieve", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf or {})
     for key, value in defaults.items():
