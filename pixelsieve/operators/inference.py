@@ -82,6 +82,7 @@ class OnnxBackbone:
     input_name: str | None = None
     output_name: str | None = None
     threads: int = 1
+    dim: int | None = None
 
     @property
     def key(self) -> str:
