@@ -39,10 +39,41 @@ def distinct_images(images: DataFrame, partitions: int | None = None) -> DataFra
     return keyed.repartition(n, "_origin").dropDuplicates(["_origin"]).drop("_origin")
 
 
-def embed_and_stage(images: DataFrame, backbone, staging_path: str, batch_size: int = 32) -> DataFrame:
-    spark = images.sparkSession
-    results = INF.batch_inference(images, backbone, batch_size=batch_size,
+def content_key() -> F.Column:
+    """Identity of an image's pixels: digest of the buffer plus its shape (origin when no buffer)."""
+    i = F.col("image")
+    digest = F.sha2(i["data"], 256)
+    return F.when(digest.isNull(), F.concat(F.lit("origin:"), i["origin"])).otherwise(
+        F.concat_ws(":", digest, i["height"].cast("string"), i["width"].cast("string"),
+                    i["nChannels"].cast("string")))
+
+
+def infer_once_per_content(images: DataFrame, backbone, batch_size: int = 32) -> DataFrame:
+    """(origin, output, error) per image, running the model once per distinct pixel buffer.
+
+    A placeholder picture stored under many origins is embedded once. The
+    de-duplication by content combines map-side (each task keeps one row per
+    buffer), and the join back to the origins is a plain equi-join whose hot
+    key adaptive execution splits across tasks.
+    """
+    keyed = images.select(F.col("image")["origin"].alias("origin"), content_key().alias("content_key"),
+                          "image")
+    representatives = keyed.dropDuplicates(["content_key"]).select(
+        F.col("image").withField("origin", F.col("content_key")).alias("image"))
+    results = INF.batch_inference(representatives, backbone, batch_size=batch_size,
                                   output_dim=getattr(backbone, "dim", None))
+    return keyed.select("origin", "content_key").join(
+        results.withColumnRenamed("origin", "content_key"), "content_key").drop("content_key")
+
+
+def embed_and_stage(images: DataFrame, backbone, staging_path: str, batch_size: int = 32,
+                    share_identical_content: bool = True) -> DataFrame:
+    spark = images.sparkSession
+    if share_identical_content:
+        results = infer_once_per_content(images, backbone, batch_size)
+    else:
+        results = INF.batch_inference(images, backbone, batch_size=batch_size,
+                                      output_dim=getattr(backbone, "dim", None))
     o = F.col("origin")
     labelled = results.select(o, F.col("output").alias("embedding"), label_from_path(o).alias("label"),
                               split_from_path(o).alias("split"), F.current_timestamp().alias("extracted_at"),
@@ -52,11 +83,11 @@ def embed_and_stage(images: DataFrame, backbone, staging_path: str, batch_size:
 
 def extract_features(spark: SparkSession, images: DataFrame, out_path: str, backbone=None,
                      rejects_path: str | None = None, max_reject_share: float = 0.5,
-                     batch_size: int = 32) -> DataFrame:
+                     batch_size: int = 32, share_identical_content: bool = True) -> DataFrame:
     """Embed each image once, write the feature table (by split) and the rejects with reasons."""
     backbone = backbone or INF.PooledProjectionBackbone()
     staged = embed_and_stage(distinct_images(images), backbone, work_path(spark, "embedding-staging"),
-                             batch_size)
+                             batch_size, share_identical_content)
     counts = staged.agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.col("embedding").isNull(), 1)).alias("failed")).first()
     if counts["n"] and counts["failed"] / counts["n"] > max_reject_share:

@@ -127,3 +127,17 @@ def test_resume_embeds_only_missing_images(spark, tmp_path):
     assert all("/test/" in r.origin for r in appended)
     assert spark.read.parquet(out).count() == 24
     assert FE.resume_feature_extraction(spark, images, out).count() == 0
+
+
+def test_identical_content_is_embedded_once(spark, tmp_path):
+    images = _images(spark)
+    shared = FE.extract_features(spark, images, f"file://{tmp_path}/a", backbone=CountingModel(str(tmp_path)))
+    calls = _calls(tmp_path)
+    distinct_buffers = len({bytes(r.image.data) for r in images.collect()
+                            if r.image.data is not None and len(r.image.data) == 48})
+    assert calls == distinct_buffers < 24
+    plain = FE.extract_features(spark, images, f"file://{tmp_path}/b", backbone=CountingModel(str(tmp_path)),
+                                share_identical_content=False)
+    a = {r.origin: r.embedding for r in shared.collect()}
+    b = {r.origin: r.embedding for r in plain.collect()}
+    assert a == b and len(a) == 24
