@@ -285,3 +285,73 @@ def metrics_rows(known: DataFrame) -> DataFrame:
         F.col("weighted_recall").alias("recall"), F.col("weighted_f1").alias("f1_score"),
         "true_positive", "true_negative", "false_positive", "false_negative",
         "train_samples", F.col("n_rows").alias("test_samples"))
+
+
+def roc_auc(scored: DataFrame, group: Sequence[str] = GROUP, partitions: int | None = None) -> DataFrame:
+    """Exact area under the ROC curve of P(FAKE) per group (ties count one half).
+
+    AUC = Σ over FAKE rows of (REAL rows scored lower + ½ REAL rows scored
+    equal), divided by n_fake·n_real. Rows are range-partitioned by
+    (group, score), so one group, however large, spans many tasks while
+    equal scores stay together. Each task ranks only its own slice; the REAL
+    rows in earlier slices come from a prefix sum over a table of one row per
+    (group, slice).
+    """
+    spark = scored.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fake = (F.col("label") == 1).cast("long")
+    per_value = (scored.where(F.col("label").isin(0, 1))
+                 .select(*group, F.col("p_fake").alias("p"), fake.alias("is_fake"))
+                 .repartitionByRange(n, *group, "p")
+                 .withColumn("slice", F.spark_partition_id())
+                 .groupBy(*group, "slice", "p")
+                 .agg(F.sum("is_fake").alias("n_fake"), F.sum(1 - F.col("is_fake")).alias("n_real")))
+    slices = per_value.groupBy(*group, "slice").agg(F.sum("n_real").alias("slice_real"))
+    before = slices.select(
+        *group, "slice",
+        F.coalesce(F.sum("slice_real").over(Window.partitionBy(*group).orderBy("slice")
+                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("real_before_slice"))
+    within = Window.partitionBy(*group, "slice").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_value.join(before, [*group, "slice"]).withColumn(
+        "real_below", F.col("real_before_slice") + F.coalesce(F.sum("n_real").over(within), F.lit(0)))
+    return ranked.groupBy(*group).agg(
+        F.sum("n_fake").cast("long").alias("n_fake"), F.sum("n_real").cast("long").alias("n_real"),
+        F.sum(F.col("n_fake") * (F.col("real_below") + F.col("n_real") / 2)).alias("_wins"),
+    ).select(*group, "n_fake", "n_real",
+             F.try_divide(F.col("_wins"), (F.col("n_fake") * F.col("n_real")).cast("double")).alias("auc"))
+
+
+THRESHOLDS = tuple(round(0.05 * k, 2) for k in range(1, 20))
+
+
+def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS,
+                    group: Sequence[str] = GROUP) -> DataFrame:
+    """Precision, recall and FAKE rate if FAKE were predicted when P(FAKE) ≥ t, per group and t.
+
+    One aggregation computes the counts for every threshold at once (no row
+    is repeated per threshold); the per-threshold rows come from the small
+    aggregate.
+    """
+    p, fake = F.col("p_fake"), F.col("label") == 1
+    aggs = [F.count(F.lit(1)).alias("n"), F.count(F.when(fake, 1)).alias("n_fake")]
+    for k, t in enumerate(thresholds):
+        aggs += [F.count(F.when(p >= t, 1)).alias(f"m{k}"), F.count(F.when((p >= t) & fake, 1)).alias(f"tp{k}")]
+    cells = scored.groupBy(*group).agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"m{k}").alias("m"),
+                                        F.col(f"tp{k}").alias("tp")) for k, t in enumerate(thresholds)]))
+    long = cells.select(*group, "n", "n_fake", rows.alias("r")).select(*group, "n", "n_fake", "r.*")
+    return long.select(
+        *group, "threshold", F.col("m").alias("predicted_fake"), F.col("tp").alias("true_positive"),
+        F.try_divide(F.col("tp").cast("double"), F.col("m").cast("double")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), F.col("n_fake").cast("double")).alias("recall"),
+        (F.col("m") / F.col("n")).alias("fake_rate"))
+
+
+def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Mean predicted P(FAKE) against the observed FAKE share per model and probability bin."""
+    p = F.col("p_fake")
+    b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy("model", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(p).alias("mean_p_fake"),
+        F.avg((F.col("label") == 1).cast("double")).alias("fake_share"))

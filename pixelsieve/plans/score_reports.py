@@ -103,6 +103,18 @@ def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return coverage(_heldout(spark, base_dir), read_table(spark, base_dir, "image_features"))
 
 
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.roc_auc(_heldout(spark, base_dir))
+
+
+def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.threshold_sweep(_heldout(spark, base_dir))
+
+
+def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.calibration_table(_heldout(spark, base_dir))
+
+
 def metrics_readback(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the per-run metrics table and return it as read back by its reader."""
     known = E.scored_set(_scores(spark, base_dir), split=None, known_labels=True)
@@ -325,3 +337,39 @@ SELECT run_id, model, count(*) AS scored_test, count(u.origin) AS covered,
 FROM s LEFT JOIN u ON s.origin = u.origin LEFT JOIN k ON s.origin = k.origin
 GROUP BY run_id, model
 """
+
+ROC_AUC_SQL = f"""
+WITH s AS ({HELDOUT_SQL}),
+r AS (
+  SELECT run_id, model, label,
+    rank() OVER (PARTITION BY run_id, model ORDER BY probability[2])
+      + (count(*) OVER (PARTITION BY run_id, model, probability[2]) - 1) / 2.0 AS avg_rank
+  FROM s),
+c AS (
+  SELECT run_id, model, count(*) FILTER (WHERE label = 1) AS n_fake, count(*) FILTER (WHERE label = 0) AS n_real,
+    coalesce(sum(avg_rank) FILTER (WHERE label = 1), 0) AS rank_sum
+  FROM r GROUP BY ALL)
+SELECT run_id, model, n_fake, n_real,
+  (rank_sum - n_fake * (n_fake + 1) / 2.0) / nullif(n_fake * n_real, 0) AS auc
+FROM c
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH s AS ({HELDOUT_SQL}),
+t AS (SELECT round(0.05 * k, 2) AS threshold FROM range(1, 20) r(k))
+SELECT run_id, model, threshold,
+  count(*) FILTER (WHERE probability[2] >= threshold) AS predicted_fake,
+  count(*) FILTER (WHERE probability[2] >= threshold AND label = 1) AS true_positive,
+  (count(*) FILTER (WHERE probability[2] >= threshold AND label = 1))::DOUBLE
+    / nullif(count(*) FILTER (WHERE probability[2] >= threshold), 0) AS precision,
+  (count(*) FILTER (WHERE probability[2] >= threshold AND label = 1))::DOUBLE
+    / nullif(count(*) FILTER (WHERE label = 1), 0) AS recall,
+  (count(*) FILTER (WHERE probability[2] >= threshold))::DOUBLE / count(*) AS fake_rate
+FROM s, t GROUP BY run_id, model, threshold
+"""
+
+CALIBRATION_TABLE_SQL = f"""
+SELECT model, least(floor(probability[2] * 10), 9)::INTEGER AS bin, count(*) AS n_rows,
+  avg(probability[2]) AS mean_p_fake, avg((label = 1)::INTEGER) AS fake_share
+FROM ({HELDOUT_SQL}) GROUP BY ALL
+"""

@@ -27,6 +27,9 @@ CASES = [
     (R.metrics_readback, R.METRICS_READBACK_SQL),
     (R.predictions_sink, R.PREDICTIONS_SINK_SQL),
     (R.scoring_coverage, R.SCORING_COVERAGE_SQL),
+    (R.roc_auc, R.ROC_AUC_SQL),
+    (R.threshold_sweep, R.THRESHOLD_SWEEP_SQL),
+    (R.calibration_table, R.CALIBRATION_TABLE_SQL),
 ]
 
 
