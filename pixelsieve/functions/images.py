@@ -49,3 +49,13 @@ def is_valid_image(image: str = "image") -> Column:
     """Pixels usable: no reject reason and a channel count of 1, 3 or 4."""
     i = F.col(image)
     return image_reject_reason(image).isNull() & i["nChannels"].isin(*SUPPORTED_CHANNELS)
+
+
+def is_image_shaped(image: str = "image") -> Column:
+    """Valid and with positive height and width, so the buffer reshapes to h×w×c.
+
+    A buffer can match h·w·c with two negative dimensions; such a row is
+    valid as bytes but cannot be treated as a picture.
+    """
+    i = F.col(image)
+    return is_valid_image(image) & (i["height"] > 0) & (i["width"] > 0)

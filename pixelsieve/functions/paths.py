@@ -64,9 +64,9 @@ def file_name(path: str | Column) -> Column:
 
 
 def decode_uri(uri: str | Column) -> Column:
-    """Strict percent-decoding of a URI path ('+' stays '+')."""
+    """Strict percent-decoding of a URI path ('+' stays '+'); malformed escapes are kept as they are."""
     u = _as_col(uri)
-    return F.url_decode(F.replace(u, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(u, F.lit("+"), F.lit("%2B"))), u)
 
 
 def strip_file_scheme(uri: str | Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelsieve.functions import tensors
-from pixelsieve.functions.images import image_reject_reason
+from pixelsieve.functions.images import image_reject_reason, is_image_shaped
 from pixelsieve.operators.pixels import binary_parts, shape_groups, spread_for_python, stack_rows
 from pixelsieve.session import ship_package
 
@@ -179,7 +179,8 @@ def batch_inference(images: DataFrame, model, preprocess=ImagePreprocess(), batc
     ship_package(images.sparkSession)
     i = F.col("image")
     reason = F.coalesce(image_reject_reason(),
-                        F.when(~i["nChannels"].isin(1, 3, 4), F.lit("unsupported_channels")))
+                        F.when(~i["nChannels"].isin(1, 3, 4), F.lit("unsupported_channels")),
+                        F.when((i["height"] <= 0) | (i["width"] <= 0), F.lit("bad_dimensions")))
     flat = spread_for_python(images).select(i["origin"].alias("origin"), i["height"].alias("height"),
                          i["width"].alias("width"), i["nChannels"].alias("n_channels"),
                          F.when(reason.isNull(), i["data"]).alias("data"), reason.alias("reason"))
@@ -218,6 +219,6 @@ def batch_inference(images: DataFrame, model, preprocess=ImagePreprocess(), batc
 
 def embed_images(images: DataFrame, backbone=PooledProjectionBackbone(), batch_size: int = 32) -> DataFrame:
     """(origin, embedding) for each valid image; a row the network fails on has a NULL embedding."""
-    valid = images.where(image_reject_reason().isNull() & F.col("image")["nChannels"].isin(1, 3, 4))
+    valid = images.where(is_image_shaped())
     out = batch_inference(valid, backbone, batch_size=batch_size, output_dim=getattr(backbone, "dim", None))
     return out.select("origin", F.col("output").alias("embedding"))
