@@ -10,6 +10,7 @@ Parquet to ``--out`` (replacing earlier output) or printed with ``--show``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
@@ -21,8 +22,6 @@ def jobs() -> dict:
     from pixelsieve.plans import feature_extraction, feature_jobs, image_audits, image_preprocessing, ingest, \
         model_jobs, run_logs, score_reports, verification
 
-    import inspect
-
     table = {}
     for module in (feature_extraction, feature_jobs, image_audits, image_preprocessing, ingest, model_jobs,
                    run_logs, score_reports, verification):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelsieve import schemas
+from pixelsieve.operators import audit as A
 from pixelsieve.operators import evaluation as E
 from pixelsieve.session import work_path
 from pixelsieve.sources.sinks import write_and_read_back
@@ -99,8 +100,7 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of the usable held-out feature set each run scored, and scores of unknown images."""
-    from pixelsieve.operators.audit import scoring_coverage as coverage
-    return coverage(_heldout(spark, base_dir), read_table(spark, base_dir, "image_features"))
+    return A.scoring_coverage(_heldout(spark, base_dir), read_table(spark, base_dir, "image_features"))
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ setting gets a private temporary folder, which is what tests use.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -101,8 +102,6 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped once per application and handed to Spark with
     ``addPyFile``, which copies it to every executor.
     """
-    import shutil
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
