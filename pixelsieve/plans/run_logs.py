@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelsieve.operators import eventlogs as EL
+from pixelsieve.sources.eventlogs import read_event_logs
 from pixelsieve.sources.tables import read_table
 
 
@@ -16,6 +17,11 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return EL.run_summary(_lines(spark, base_dir))
 
 
+def run_summary_of_log_folder(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The run summary read straight from a ``spark.eventLog.dir`` folder of uncompressed logs."""
+    return EL.run_summary(read_event_logs(spark, log_folder))
+
+
 def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return EL.stage_durations(_lines(spark, base_dir))
 
