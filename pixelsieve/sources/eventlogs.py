@@ -1,24 +1,102 @@
-"""Reading Spark event-log files into (log_path, line_no, line) rows.
+"""Reading Spark event-log folders into (log_path, line_no, line) rows.
 
-Each log is read as text in ordinary splits (a large log spans many tasks).
-Within a file, splits are numbered in offset order and rows in read order,
-so ordering by (split start, row id) recovers the line order; the 1-based
-line number is a row number over that order within the file.
+Plain logs are read as text in ordinary splits, so a large log spans many
+tasks: within a file, splits are numbered in offset order and rows in read
+order, and the 1-based line number is a row number over that order.
+
+Compressed logs (zstd, Spark's default codec) cannot be split; each file is
+decompressed as a stream in one task. Spark rolls such logs into files of
+bounded size (``spark.eventLog.rolling.maxFileSize``), which bounds that
+task's memory. The rolled files of one application (an ``eventlog_v2_*``
+folder of ``events_<n>_*`` files) form one log whose line numbers continue
+from file to file.
 """
 
 from __future__ import annotations
 
+import io
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pixelsieve.functions.paths import decode_uri, strip_file_scheme
+from pixelsieve.session import ship_package
 
+COMPRESSED = r"\.(zstd|zst)$"
+ROLLING_DIR = "eventlog_v2_"
+FILE_LINES = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_in_file", T.LongType()),
+                           T.StructField("line", T.StringType())])
 
-def read_event_logs(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Every line of every event-log file under ``folder``, numbered per file."""
-    reader = spark.read.format("text")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(folder).select(
-        F.col("_metadata.file_path").alias("log_path"), F.col("_metadata.file_block_start").alias("_start"),
+
+def _plain_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    raw = spark.read.format("text").load(paths).select(
+        strip_file_scheme(decode_uri(F.col("_metadata.file_path"))).alias("file_path"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
-    order = Window.partitionBy("log_path").orderBy("_start", "_id")
-    return raw.select("log_path", F.row_number().over(order).cast("long").alias("line_no"), "line")
+    order = Window.partitionBy("file_path").orderBy("_start", "_id")
+    return raw.select("file_path", F.row_number().over(order).cast("long").alias("line_in_file"), "line")
+
+
+def _decompress_lines(batches, rows_per_batch: int = 4096):
+    import zstandard
+
+    arrow_schema = pa.schema([("file_path", pa.string()), ("line_in_file", pa.int64()), ("line", pa.string())])
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
+            text = io.TextIOWrapper(reader, encoding="utf-8", errors="replace", newline="\n")
+            numbers, lines = [], []
+            for k, line in enumerate(text, start=1):
+                numbers.append(k)
+                lines.append(line.rstrip("\n"))
+                if len(lines) == rows_per_batch:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path] * len(lines)), pa.array(numbers, pa.int64()), pa.array(lines)],
+                        schema=arrow_schema)
+                    numbers, lines = [], []
+            if lines:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(lines)), pa.array(numbers, pa.int64()), pa.array(lines)],
+                    schema=arrow_schema)
+
+
+def _compressed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    ship_package(spark)
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    lines = files.repartition(max(1, len(paths)), "path").mapInArrow(_decompress_lines, FILE_LINES)
+    return lines.withColumn("file_path", strip_file_scheme(F.col("file_path")))
+
+
+def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every event log under ``folder``, numbered per application log."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder) \
+        .select(strip_file_scheme(F.col("path")).alias("path"), "length")
+    parent = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    rolled = F.regexp_extract(parent, r"([^/]*)$", 1).startswith(ROLLING_DIR)
+    files = listing.select(
+        "path", F.when(rolled, parent).otherwise(F.col("path")).alias("log_path"),
+        F.when(rolled, F.regexp_extract(name, r"^events_(\d+)_", 1).cast("int")).otherwise(0).alias("part"),
+        (rolled & ~name.startswith("events_")).alias("status_file"),
+        F.col("path").rlike(COMPRESSED).alias("compressed")).where(~F.col("status_file"))
+    # The listing is metadata (one row per log file), so it is read on the driver like a file index.
+    chosen = files.collect()
+    plain = [r.path for r in chosen if not r.compressed]
+    packed = [r.path for r in chosen if r.compressed]
+    parts = []
+    if plain:
+        parts.append(_plain_lines(spark, plain))
+    if packed:
+        parts.append(_compressed_lines(spark, packed))
+    if not parts:
+        return spark.createDataFrame([], "log_path string, line_no long, line string")
+    lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    meta = spark.createDataFrame([(r.path, r.log_path, r.part) for r in chosen],
+                                 "file_path string, log_path string, part int")
+    counts = lines.groupBy("file_path").agg(F.max("line_in_file").alias("n")).join(meta, "file_path")
+    offsets = counts.select("file_path", F.coalesce(F.sum("n").over(
+        Window.partitionBy("log_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("offset"), "log_path")
+    return lines.join(offsets, "file_path").select(
+        "log_path", (F.col("offset") + F.col("line_in_file")).alias("line_no"), "line")

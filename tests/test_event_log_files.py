@@ -58,3 +58,25 @@ def test_line_order_survives_many_splits(spark, tmp_path):
         spark.conf.set(key, previous)
     assert all(json.loads(r.line)["Task Info"]["Task ID"] == r.line_no - 1 for r in rows)
     assert len(rows) == 3000
+
+
+def test_rolled_compressed_logs_form_one_log(spark, tmp_path):
+    import zstandard
+    # Made-up rolled application log for the test, split over two zstd files plus a status file.
+    app = tmp_path / "eventlog_v2_app-7"
+    app.mkdir()
+    events = [{"Event": "SparkListenerApplicationStart", "App Name": "train", "App ID": "app-7", "Timestamp": 10}]
+    events += [{"Event": "SparkListenerTaskEnd", "Stage ID": 1, "Task Info": {"Task ID": k, "Failed": k == 3}}
+               for k in range(500)]
+    events += [{"Event": "SparkListenerApplicationEnd", "Timestamp": 90}]
+    text = [json.dumps(e) for e in events]
+    for n, chunk in ((1, text[:200]), (2, text[200:])):
+        data = zstandard.ZstdCompressor().compress(("\n".join(chunk) + "\n").encode())
+        (app / f"events_{n}_app-7.zstd").write_bytes(data)
+    (app / "appstatus_app-7").write_bytes(b"")
+    lines = read_event_logs(spark, str(tmp_path)).collect()
+    assert {r.log_path for r in lines} == {str(app)}
+    by_no = {r.line_no: r.line for r in lines}
+    assert sorted(by_no) == list(range(1, 503)) and by_no[502] == text[-1] and by_no[201] == text[200]
+    summary = EL.run_summary(read_event_logs(spark, str(tmp_path))).first()
+    assert (summary.app_id, summary.n_tasks, summary.n_failed_tasks, summary.duration_ms) == ("app-7", 500, 1, 80)
