@@ -355,3 +355,22 @@ def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
     return scored.groupBy("model", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg(p).alias("mean_p_fake"),
         F.avg((F.col("label") == 1).cast("double")).alias("fake_share"))
+
+
+def drift_alerts(scored: DataFrame, days: int = 7, margin: float = 0.05) -> DataFrame:
+    """Daily held-out accuracy per model against its trailing mean over the previous ``days`` days.
+
+    The window runs over the daily aggregate (one row per model and day), so
+    its size is bounded by the calendar, not by the number of predictions.
+    alert is true when the day's accuracy falls more than ``margin`` below
+    the trailing mean; days without history have no trailing mean.
+    """
+    daily = daily_quality_trend(scored).select("day", "model", "n_rows", "accuracy")
+    day_number = F.unix_date("day")
+    trailing = Window.partitionBy("model").orderBy(day_number).rangeBetween(-days, -1)
+    out = daily.select(
+        "day", "model", "n_rows", "accuracy",
+        F.avg("accuracy").over(trailing).alias("trailing_accuracy"),
+        F.count(F.lit(1)).over(trailing).cast("int").alias("trailing_days"))
+    return out.withColumn("alert", F.coalesce(
+        F.col("accuracy") < F.col("trailing_accuracy") - F.lit(margin), F.lit(False)))

@@ -115,6 +115,10 @@ def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.calibration_table(_heldout(spark, base_dir))
 
 
+def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.drift_alerts(_heldout(spark, base_dir))
+
+
 def metrics_readback(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the per-run metrics table and return it as read back by its reader."""
     known = E.scored_set(_scores(spark, base_dir), split=None, known_labels=True)
@@ -373,3 +377,16 @@ SELECT model, least(floor(probability[2] * 10), 9)::INTEGER AS bin, count(*) AS
   avg(probability[2]) AS mean_p_fake, avg((label = 1)::INTEGER) AS fake_share
 FROM ({HELDOUT_SQL}) GROUP BY ALL
 """
+
+DRIFT_ALERTS_SQL = f"""
+WITH d AS (
+  SELECT (scored_at AT TIME ZONE 'UTC')::DATE AS day, model, count(*) AS n_rows,
+    avg((prediction = label)::INTEGER) AS accuracy
+  FROM ({HELDOUT_SQL}) GROUP BY ALL),
+w AS (
+  SELECT day, model, n_rows, accuracy,
+    avg(accuracy) OVER t AS trailing_accuracy, (count(*) OVER t)::INTEGER AS trailing_days
+  FROM d WINDOW t AS (PARTITION BY model ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING
+                                                           AND INTERVAL 1 DAY PRECEDING))
+SELECT *, coalesce(accuracy < trailing_accuracy - 0.05, false) AS alert FROM w
+"""

@@ -30,6 +30,7 @@ CASES = [
     (R.roc_auc, R.ROC_AUC_SQL),
     (R.threshold_sweep, R.THRESHOLD_SWEEP_SQL),
     (R.calibration_table, R.CALIBRATION_TABLE_SQL),
+    (R.drift_alerts, R.DRIFT_ALERTS_SQL),
 ]
 
 
