@@ -69,6 +69,7 @@ FULL_CORPUS_COUNTS = {("train", 1): 50_000, ("train", 0): 50_000,
 
 
 def expected_table(spark: SparkSession, expected: Mapping[tuple[str, int], int]) -> DataFrame:
+    """A (split, label, expected) table from a mapping of expected counts."""
     schema = T.StructType([T.StructField("split", T.StringType()), T.StructField("label", T.IntegerType()),
                            T.StructField("expected", T.LongType())])
     return spark.createDataFrame([(s, lab, n) for (s, lab), n in expected.items()], schema)
@@ -135,6 +136,7 @@ def feature_status_per_origin(features: DataFrame) -> DataFrame:
 
 
 def scanned_origins(images: DataFrame) -> DataFrame:
+    """Distinct non-NULL origins of a scanned image table."""
     return (images.select(F.col("image")["origin"].alias("origin"))
             .where(F.col("origin").isNotNull()).distinct())
 
@@ -202,6 +204,7 @@ def approx_distinct_content(images: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sample_counts(features: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
+    """One row: total, per-split, other, distinct-origin and usable counts."""
     s = F.col("split")
     return features.agg(
         F.count(F.lit(1)).alias("total"),

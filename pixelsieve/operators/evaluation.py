@@ -55,6 +55,7 @@ def outcome_cells(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
 
 
 def with_weighted_metrics(cells: DataFrame) -> DataFrame:
+    """Add accuracy and the three class-weighted metrics to a table of cells."""
     return (cells
             .withColumn("accuracy", M.accuracy())
             .withColumn("weighted_precision", M.weighted_precision())
@@ -69,6 +70,7 @@ def confusion_matrix(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFra
 
 
 def outcome_counts(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """The four confusion cells per group, with correct and wrong totals."""
     cells = outcome_cells(scored, group)
     return cells.select(
         *group, "true_positive", "true_negative", "false_positive", "false_negative",
@@ -77,20 +79,24 @@ def outcome_counts(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame
 
 
 def accuracy(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """n_rows and the share of rows whose prediction equals the label, per group."""
     return outcome_cells(scored, group).select(*group, "n_rows", M.accuracy().alias("accuracy"))
 
 
 def weighted_precision(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """Σ_k (n_k/N)·tp_k/m_k per group (0 for a class never predicted)."""
     return outcome_cells(scored, group).select(
         *group, M.weighted_precision().alias("weighted_precision"))
 
 
 def weighted_recall(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """Σ_k (n_k/N)·tp_k/n_k per group; equal to accuracy."""
     return outcome_cells(scored, group).select(
         *group, M.weighted_recall().alias("weighted_recall"))
 
 
 def weighted_f1(scored: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """Σ_k (n_k/N)·2·tp_k/(n_k + m_k) per group."""
     return outcome_cells(scored, group).select(*group, M.weighted_f1().alias("weighted_f1"))
 
 
@@ -138,10 +144,12 @@ def compare_models(scored: DataFrame) -> DataFrame:
 
 
 def accuracy_verdict(scored: DataFrame) -> DataFrame:
+    """Accuracy per run and model with its grade."""
     return accuracy(scored).select(*GROUP, "accuracy", M.verdict("accuracy").alias("verdict"))
 
 
 def holdout_quality_report(scored: DataFrame) -> DataFrame:
+    """Weighted metrics, FAKE precision and recall, and the verdict per run and model."""
     m = with_weighted_metrics(outcome_cells(scored))
     return m.select(
         *GROUP, F.col("n_rows").alias("n_test"), "accuracy", "weighted_precision",
@@ -228,6 +236,7 @@ def utc_day(ts: str = "scored_at"):
 
 
 def daily_quality_trend(scored: DataFrame) -> DataFrame:
+    """Per UTC day and model: rows, accuracy, predicted and true FAKE shares."""
     return scored.groupBy(utc_day().alias("day"), "model").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),

@@ -31,10 +31,12 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 
 def ms_to_ts(c: Column) -> Column:
+    """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(c)
 
 
 def run_summary(lines: DataFrame) -> DataFrame:
+    """One row per log: application identity, times, and executor, stage and task counts."""
     ev = parse_events(lines).where(F.col("kind").isNotNull())
     k = F.col("kind")
     stage_id = field("$['Stage Info']['Stage ID']", "int")
@@ -89,6 +91,7 @@ def _stage_completions(lines: DataFrame) -> DataFrame:
 
 
 def stage_durations(lines: DataFrame) -> DataFrame:
+    """One row per completed stage attempt with its times, task count and ended tasks."""
     stages = _stage_completions(lines)
     ended = (_task_ends(lines).groupBy("log_path", "stage_id", "attempt")
              .agg(F.count(F.lit(1)).alias("tasks_ended")))
@@ -110,6 +113,7 @@ def slowest_tasks(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def task_failures(lines: DataFrame) -> DataFrame:
+    """Stages with failed tasks or more than one attempt, per log."""
     tasks = (_task_ends(lines).groupBy("log_path", "stage_id")
              .agg(F.count(F.when(F.col("failed"), 1)).alias("failed_tasks"),
                   F.count(F.lit(1)).alias("total_tasks")))
@@ -126,6 +130,7 @@ def task_failures(lines: DataFrame) -> DataFrame:
 
 
 def unfinished_logs(lines: DataFrame) -> DataFrame:
+    """Logs without an application end, with progress and whether the last line parses."""
     ev = parse_events(lines)
     k = F.col("kind")
     agg = ev.groupBy("log_path").agg(
@@ -140,6 +145,7 @@ def unfinished_logs(lines: DataFrame) -> DataFrame:
 
 
 def executor_load(lines: DataFrame) -> DataFrame:
+    """Per log and executor: cores, tasks, busy milliseconds and share of the log's busy time."""
     ev = parse_events(lines)
     added = ev.where(F.col("kind") == EXECUTOR_ADDED).select(
         "log_path", field("$['Executor ID']", "string").alias("executor_id"),

@@ -16,6 +16,7 @@ def n_values(embedding: str = "embedding") -> Column:
 
 
 def is_usable(embedding: str = "embedding", size: int = EMBEDDING_SIZE) -> Column:
+    """True when the embedding is non-NULL with exactly ``size`` values."""
     e = F.col(embedding)
     return F.coalesce(e.isNotNull() & (F.size(e) == size), F.lit(False))
 
@@ -54,6 +55,7 @@ def embedding_to_vector(features: DataFrame, embedding: str = "embedding",
 
 
 def split_by_column(features: DataFrame, value: str, column: str = "split") -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly (NULL and other values excluded)."""
     return features.where(F.col(column) == F.lit(value))
 
 

@@ -24,6 +24,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,
 
 
 def version_path(store_path: str, version: int) -> str:
+    """Folder of one version of a merged store."""
     return f"{store_path}/v{version:06d}"
 
 

@@ -61,6 +61,7 @@ def stable_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(),
                       partitions: int | None = None) -> RandomForestClassificationModel:
+    """Fit the MLlib random forest on the feature set in a fixed order."""
     ensure_checkpoint_dir(train.sparkSession)
     rows = stable_order(to_training_rows(train), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -78,6 +79,7 @@ def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(),
 
 def fit_logistic_regression(train: DataFrame, params: LogisticParams = LogisticParams(),
                             partitions: int | None = None) -> LogisticRegressionModel:
+    """Fit MLlib logistic regression on the feature set in a fixed order."""
     rows = stable_order(to_training_rows(train), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=params.reg_param,
@@ -103,19 +105,23 @@ def train_accuracy(model, rows: DataFrame) -> float:
 
 
 def save_model(model, path: str) -> None:
+    """Save a fitted model, replacing an earlier one at ``path``."""
     model.write().overwrite().save(path)
 
 
 def load_forest(path: str) -> RandomForestClassificationModel:
+    """Load a saved random forest model."""
     return RandomForestClassificationModel.load(path)
 
 
 def load_logistic(path: str) -> LogisticRegressionModel:
+    """Load a saved logistic regression model."""
     return LogisticRegressionModel.load(path)
 
 
 def forest_summary(spark: SparkSession, model: RandomForestClassificationModel, n_train: int,
                    accuracy: float) -> DataFrame:
+    """One row describing a fitted forest and its training fit."""
     depth = max(tree.depth for tree in model.trees)
     return spark.createDataFrame(
         [(len(model.trees), model.numFeatures, model.numClasses, n_train, depth, accuracy)],
@@ -124,6 +130,7 @@ def forest_summary(spark: SparkSession, model: RandomForestClassificationModel,
 
 def logistic_summary(spark: SparkSession, model: LogisticRegressionModel, n_train: int,
                      accuracy: float) -> DataFrame:
+    """One row describing a fitted logistic regression and its training fit."""
     return spark.createDataFrame(
         [(model.coefficients.size, n_train, float(model.intercept), accuracy)],
         "n_coefficients int, train_rows bigint, intercept double, train_accuracy double")

@@ -20,6 +20,7 @@ def flatten_image(images: DataFrame, image: str = "image") -> DataFrame:
 
 
 def with_path_fields(images: DataFrame, origin: str | None = None) -> DataFrame:
+    """Add split and label derived from the image origin (or a given origin column)."""
     o = F.col(origin) if origin else F.col("image")["origin"]
     return images.withColumn("split", split_from_path(o)).withColumn("label", label_from_path(o))
 
@@ -63,11 +64,13 @@ def quarantine_invalid_images(spark: SparkSession, images: DataFrame, clean_path
 
 
 def reject_summary(images: DataFrame) -> DataFrame:
+    """Quarantined rows counted per (reason, split, label)."""
     classified = classify_for_quarantine(images).where(~F.col("accepted"))
     return classified.groupBy("reason", "split", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def image_shape_profile(images: DataFrame) -> DataFrame:
+    """Rows, NULL buffers and bytes per (height, width, channels, mode)."""
     i = F.col("image")
     return images.groupBy(
         i["height"].alias("height"), i["width"].alias("width"),

@@ -68,6 +68,7 @@ def infer_once_per_content(images: DataFrame, backbone, batch_size: int = 32) ->
 
 def embed_and_stage(images: DataFrame, backbone, staging_path: str, batch_size: int = 32,
                     share_identical_content: bool = True) -> DataFrame:
+    """Embed images and stage (origin, embedding, label, split, extracted_at, error) in the shared folder."""
     spark = images.sparkSession
     if share_identical_content:
         results = infer_once_per_content(images, backbone, batch_size)
@@ -132,4 +133,5 @@ def batch_inference_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_features_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The embedding stage over the scanned images, writing the feature table and rejects."""
     return extract_features(spark, _images(spark, base_dir), out_path or work_path(spark, "features"))

@@ -28,27 +28,33 @@ def schema_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dimension_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows counted per embedding length, flagging lengths other than 1,280."""
     return A.dimension_check(_features(spark, base_dir))
 
 
 def sample_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows overall, per split, distinct origins and usable rows."""
     return A.sample_counts(_features(spark, base_dir))
 
 
 def split_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows per split and label, sorted by split then label."""
     return V.split_label_counts(_features(spark, base_dir), ordered=True)
 
 
 def class_balance(spark: SparkSession, base_dir: str, split: str = "train") -> DataFrame:
+    """Class counts and shares within one split of the feature table."""
     return A.class_balance(_features(spark, base_dir), split)
 
 
 def split_by_column(spark: SparkSession, base_dir: str, value: str = "train") -> DataFrame:
+    """Feature rows of one split by exact equality, with their embedding lengths."""
     rows = FT.split_by_column(_features(spark, base_dir), value)
     return rows.select("origin", "label", "extracted_at", FT.n_values().alias("n_values"))
 
 
 def embedding_to_vector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-NULL embeddings widened to dense double vectors for MLlib."""
     return FT.embedding_to_vector(_features(spark, base_dir)).select("origin", "label", "features")
 
 
@@ -67,10 +73,12 @@ def stage_sink_job(spark: SparkSession, base_dir: str, out_path: str | None = No
 
 
 def hash_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Each usable origin assigned to train or test by a seeded MD5 of its key."""
     return FT.hash_split(FT.feature_set(_features(spark, base_dir)), seed=seed)
 
 
 def random_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Each usable origin assigned to train or test at random (0.8/0.2, seed 42)."""
     return FT.random_split(FT.feature_set(_features(spark, base_dir)), seed=seed)
 
 
@@ -89,6 +97,7 @@ def upsert_features(spark: SparkSession, base_dir: str, store_path: str | None =
 
 
 def label_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows whose stored split or label disagrees with the path rules."""
     return A.label_consistency(_features(spark, base_dir))
 
 

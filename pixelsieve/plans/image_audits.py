@@ -17,20 +17,24 @@ def _images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_from_path_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each scanned image with its split derived from its path."""
     o = F.col("image")["origin"]
     return _images(spark, base_dir).select(o.alias("origin"), split_from_path(o).alias("split"))
 
 
 def label_from_path_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each scanned image with its class label derived from its path."""
     o = F.col("image")["origin"]
     return _images(spark, base_dir).select(o.alias("origin"), label_from_path(o).alias("label"))
 
 
 def project_image_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The image struct flattened to plain columns plus the buffer length."""
     return V.flatten_image(_images(spark, base_dir))
 
 
 def validate_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each scanned image with the reason its pixels are unusable (NULL when usable)."""
     return V.validate_images(_images(spark, base_dir))
 
 
@@ -46,31 +50,38 @@ def quarantine_invalid_images(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected scanned images counted by reason, split and label."""
     return V.reject_summary(_images(spark, base_dir))
 
 
 def image_shape_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scanned images counted by height, width, channels and mode, with NULL buffers and bytes."""
     return V.image_shape_profile(_images(spark, base_dir))
 
 
 def ingest_distribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scanned images per path-derived split and label, sorted by split then label."""
     rows = V.with_path_fields(_images(spark, base_dir))
     return V.split_label_counts(rows, ordered=True)
 
 
 def repeated_content_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pixel buffers stored under several origins, flagging ones in both splits."""
     return A.repeated_content_audit(_images(spark, base_dir))
 
 
 def approx_distinct_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact rows with estimates of distinct pixel buffers and distinct origins."""
     return A.approx_distinct_content(_images(spark, base_dir))
 
 
 def stage_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per split: scanned images, those with a feature row, usable ones, lost and orphans."""
     return A.stage_reconciliation(_images(spark, base_dir), read_table(spark, base_dir, "image_features"))
 
 
 def lost_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scanned images without a usable feature row, with the reason."""
     return A.lost_rows(_images(spark, base_dir), read_table(spark, base_dir, "image_features"))
 
 
@@ -83,6 +94,7 @@ def completeness_check(spark: SparkSession, base_dir: str, expected=None) -> Dat
 
 
 def file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible files and bytes directly inside each expected class folder of every upload batch."""
     return A.file_inventory(read_table(spark, base_dir, "image_files").select("path", "length"))
 
 

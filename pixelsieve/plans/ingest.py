@@ -29,6 +29,7 @@ def image_scan(spark: SparkSession, folders: list[str], from_root: str | None =
 
 
 def with_path_labels(rows: DataFrame) -> DataFrame:
+    """Add label and split derived from the origin path."""
     return rows.withColumn("label", label_from_path("origin")).withColumn("split", split_from_path("origin"))
 
 

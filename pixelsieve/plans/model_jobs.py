@@ -53,6 +53,7 @@ def train_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out feature rows classified by a forest fitted on the training rows."""
     fset = _feature_set(spark, base_dir)
     model = ML.fit_random_forest(FT.split_by_column(fset, "train"))
     return ML.score(model, FT.split_by_column(fset, "test")).select(
@@ -117,11 +118,13 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, model_name: str
 
 
 def train_evaluate_forest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forest job: fit, score held-out rows, store rejects, predictions, model and metrics."""
     features = read_table(spark, base_dir, "image_features")
     return train_and_evaluate(spark, features, "random_forest", out_dir or work_path(spark, "forest-run"))
 
 
 def train_evaluate_logistic(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The logistic-regression job, with the same outputs as the forest job."""
     features = read_table(spark, base_dir, "image_features")
     return train_and_evaluate(spark, features, "logistic_regression",
                               out_dir or work_path(spark, "logistic-run"))

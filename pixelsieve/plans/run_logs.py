@@ -14,6 +14,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event log: application, start, end, duration, executors, stages and tasks."""
     return EL.run_summary(_lines(spark, base_dir))
 
 
@@ -23,22 +24,27 @@ def run_summary_of_log_folder(spark: SparkSession, log_folder: str) -> DataFrame
 
 
 def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration, task count and failure of every stage attempt per application."""
     return EL.stage_durations(_lines(spark, base_dir))
 
 
 def slowest_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten longest tasks of each application."""
     return EL.slowest_tasks(_lines(spark, base_dir))
 
 
 def task_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed tasks and retried attempts per application and stage."""
     return EL.task_failures(_lines(spark, base_dir))
 
 
 def unfinished_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications whose log never recorded an end, with progress and a torn-tail flag."""
     return EL.unfinished_logs(_lines(spark, base_dir))
 
 
 def executor_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tasks, busy time and share of busy time per application and executor."""
     return EL.executor_load(_lines(spark, base_dir))
 
 

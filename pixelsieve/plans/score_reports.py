@@ -22,79 +22,98 @@ def _heldout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-form confusion matrix per run and model on held-out rows."""
     return E.confusion_matrix(_heldout(spark, base_dir))
 
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True/false positives and negatives per run and model, FAKE being positive."""
     return E.outcome_counts(_heldout(spark, base_dir))
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy per run and model."""
     return E.accuracy(_heldout(spark, base_dir))
 
 
 def weighted_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class-weighted precision of held-out predictions per run and model."""
     return E.weighted_precision(_heldout(spark, base_dir))
 
 
 def weighted_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class-weighted recall of held-out predictions per run and model (equals accuracy)."""
     return E.weighted_recall(_heldout(spark, base_dir))
 
 
 def weighted_f1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class-weighted F1 of held-out predictions per run and model."""
     return E.weighted_f1(_heldout(spark, base_dir))
 
 
 def per_class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of FAKE and REAL separately per run and model."""
     return E.per_class_metrics(_heldout(spark, base_dir))
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A run's models side by side on held-out rows, ranked by accuracy."""
     return E.compare_models(_heldout(spark, base_dir))
 
 
 def accuracy_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy per run and model graded high (>= 0.9), fair (>= 0.8) or insufficient."""
     return E.accuracy_verdict(_heldout(spark, base_dir))
 
 
 def holdout_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out metrics per run and model with FAKE precision and recall and a verdict."""
     return E.holdout_quality_report(_heldout(spark, base_dir))
 
 
 def format_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four headline metrics per run and model as fixed-decimal text and percentages."""
     return E.format_metrics(_heldout(spark, base_dir))
 
 
 def generalization_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train against held-out accuracy for runs that scored both splits."""
     known = E.scored_set(_scores(spark, base_dir), split=None, known_labels=True)
     return E.generalization_gap(known)
 
 
 def confident_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most confident wrong held-out predictions per run and model."""
     return E.confident_errors(_heldout(spark, base_dir))
 
 
 def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and shares of P(FAKE) in ten equal bins per model and true label, runs pooled."""
     return E.score_histogram(E.scored_set(_scores(spark, base_dir), "test", known_labels=False))
 
 
 def run_to_run_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's held-out accuracy per run in run order, with the change from the previous run."""
     return E.run_to_run_changes(_heldout(spark, base_dir))
 
 
 def daily_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily held-out accuracy, FAKE rate and true FAKE share per model, runs pooled."""
     return E.daily_quality_trend(_heldout(spark, base_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 5/25/50/75/95th percentiles of P(FAKE) per model and true label."""
     return E.approx_score_quantiles(E.scored_set(_scores(spark, base_dir), "test", known_labels=False))
 
 
 def approx_origins_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, models and an estimate of distinct images per run (HyperLogLog++, 1% error)."""
     return E.approx_origins_per_run(_scores(spark, base_dir))
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five distinct predictions in (run_id, model, origin) order."""
     return E.preview_rows(_scores(spark, base_dir))
 
 
@@ -104,18 +123,22 @@ def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of P(FAKE) per run and model on held-out rows."""
     return E.roc_auc(_heldout(spark, base_dir))
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall and FAKE rate per run and model at P(FAKE) thresholds 0.05 to 0.95."""
     return E.threshold_sweep(_heldout(spark, base_dir))
 
 
 def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean predicted P(FAKE) against the observed FAKE share in ten bins per model."""
     return E.calibration_table(_heldout(spark, base_dir))
 
 
 def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily held-out accuracy per model against its previous seven days' mean."""
     return E.drift_alerts(_heldout(spark, base_dir))
 
 
