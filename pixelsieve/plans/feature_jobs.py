@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,13 +84,13 @@ def random_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFram
     return FT.random_split(FT.feature_set(_features(spark, base_dir)), seed=seed)
 
 
-UPSERT_CUTOFF = "2026-02-08 00:00:00"
+UPSERT_CUTOFF = dt.datetime(2026, 2, 8, tzinfo=dt.timezone.utc)
 
 
 def upsert_features(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge the feature table into a keyed store in two batches, each merged twice."""
     rows = _features(spark, base_dir)
-    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    cutoff = F.lit(UPSERT_CUTOFF)
     batches = [rows.where(F.col("extracted_at") < cutoff), rows.where(F.col("extracted_at") >= cutoff)]
     order = [F.col("extracted_at").desc(), F.col("embedding").isNotNull().desc()]
     store = upsert_in_batches(spark, store_path or work_path(spark, "feature-store"), batches,

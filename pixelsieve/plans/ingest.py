@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +57,13 @@ def pack_raw_files(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return FS.pack_raw_files(spark, files, f"{root}/files", f"{root}/manifest")
 
 
-MERGE_CUTOFF = "2026-03-01 00:00:00"
+MERGE_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def merge_new_uploads(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge landed files into the packed table by path in two batches, each merged twice."""
     files = FS.pack_files(read_table(spark, base_dir, "image_files")).drop("folder", "file_name")
-    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    cutoff = F.lit(MERGE_CUTOFF)
     batches = [files.where(F.col("modification_time") < cutoff),
                files.where(F.col("modification_time") >= cutoff)]
     store = upsert_in_batches(spark, store_path or work_path(spark, "packed-store"), batches, key="path",
