@@ -112,9 +112,10 @@ class ImagePreprocess:
     crop: int = tensors.CROP_SIZE
     mean: tuple = tensors.IMAGENET_MEAN
     std: tuple = tensors.IMAGENET_STD
+    order: str = "rgb"
 
     def __call__(self, stack: np.ndarray) -> np.ndarray:
-        planar = tensors.resize_crop_planar(tensors.to_rgb(stack), self.short_side, self.crop)
+        planar = tensors.resize_crop_planar(tensors.to_rgb(stack, self.order), self.short_side, self.crop)
         return tensors.normalize_planar(planar, self.mean, self.std)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,19 +62,23 @@ def score_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Save the fitted forest, load it back, and score the test rows with both."""
+    """Save the fitted forest, load it back, and score the test rows with both.
+
+    Both models run in one pass over the test rows (the loaded model scores
+    the original model's output), so the comparison needs no join.
+    """
     fset = _feature_set(spark, base_dir)
     model = ML.fit_random_forest(FT.split_by_column(fset, "train"))
     path = model_path or work_path(spark, "forest-model")
     ML.save_model(model, path)
     loaded = ML.load_forest(path)
-    test = FT.split_by_column(fset, "test").select("origin", "label", "embedding")
-    before = ML.score(model, test, keep=("origin",))
-    after = ML.score(loaded, test, keep=("origin",))
-    return before.join(after.withColumnRenamed("prediction", "prediction_after")
-                       .withColumnRenamed("p_fake", "p_fake_after").drop("p_real"), "origin").select(
-        "origin", F.col("prediction").alias("prediction_before"), "prediction_after",
-        F.col("p_fake").alias("p_fake_before"), "p_fake_after")
+    test = FT.split_by_column(fset, "test").select("origin", array_to_vector("embedding").alias("features"))
+    probs = vector_to_array(F.col("probability"))
+    before = model.transform(test).select(
+        "origin", "features", F.col("prediction").alias("prediction_before"), probs[1].alias("p_fake_before"))
+    after = loaded.transform(before)
+    return after.select("origin", "prediction_before", F.col("prediction").alias("prediction_after"),
+                        "p_fake_before", probs[1].alias("p_fake_after"))
 
 
 def train_and_evaluate(spark: SparkSession, features: DataFrame, model_name: str, out_dir: str) -> DataFrame:
