@@ -9,6 +9,7 @@ from pixelsieve.functions.paths import label_from_path, split_from_path
 from pixelsieve.operators import audit as A
 from pixelsieve.operators import validation as V
 from pixelsieve.session import work_path
+from pixelsieve.sources.sinks import write_parquet
 from pixelsieve.sources.tables import read_table
 
 
@@ -41,8 +42,9 @@ def validate_images(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_invalid_images(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean and quarantined images; return both, read back, as one table."""
     root = out_dir or work_path(spark, "quarantine")
-    clean, quarantined, _ = V.quarantine_invalid_images(
+    clean, quarantined, counts = V.quarantine_invalid_images(
         spark, _images(spark, base_dir), f"{root}/clean", f"{root}/quarantine")
+    write_parquet(counts, f"{root}/counts")
     return (clean.select("origin", "label", "split", F.lit(True).alias("accepted"),
                          F.lit(None).cast("string").alias("reason"))
             .unionByName(quarantined.select("origin", "label", "split", F.lit(False).alias("accepted"),

@@ -84,15 +84,17 @@ def model_save_load(spark: SparkSession, base_dir: str, model_path: str | None =
 def train_and_evaluate(spark: SparkSession, features: DataFrame, model_name: str, out_dir: str) -> DataFrame:
     """The classifier job: fit on train rows, score test rows, store everything.
 
-    Writes ``rejects`` (rows left out, with reasons), ``predictions`` (keyed by
-    origin), ``model`` and ``metrics`` (one row, replaced on each run) under
-    ``out_dir``; returns the metrics row as read back.
+    Writes ``rejects`` (rows left out, with reasons) and ``reject_counts``,
+    ``predictions`` (keyed by origin), ``model`` and ``metrics`` (one row,
+    replaced on each run) under ``out_dir``; returns the metrics row as read back.
     """
     classified = classify_feature_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_parquet(classified.where(F.col("reject_reason").isNotNull())
-                      .select("origin", "extracted_at", "label", "split", "reject_reason"),
+        rejects = classified.where(F.col("reject_reason").isNotNull())
+        write_parquet(rejects.select("origin", "extracted_at", "label", "split", "reject_reason"),
                       f"{out_dir}/rejects")
+        write_parquet(rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("n_rows")),
+                      f"{out_dir}/reject_counts")
         fset = classified.where(F.col("reject_reason").isNull())
         train = FT.split_by_column(fset, "train")
         test = FT.split_by_column(fset, "test")

@@ -64,6 +64,8 @@ def test_train_evaluate_writes_all_outputs(spark, tmp_path, job):
     total = read_table(spark, sf_dir("sf0.01"), "image_features").count()
     assert rejects.count() + row.train_samples + row.test_samples == total
     assert spark.read.parquet(f"{out}/metrics").count() == 1
+    counts = {r.reject_reason: r.n_rows for r in spark.read.parquet(f"{out}/reject_counts").collect()}
+    assert sum(counts.values()) == rejects.count()
     assert (tmp_path / "run" / "model" / "metadata").exists()
 
 
