@@ -40,8 +40,10 @@ def ingest_images(spark: SparkSession, root: str, out_path: str, from_root: str
     """Decode the whole corpus tree, label from paths, and write the ingested table.
 
     The table is Snappy Parquet partitioned by split, replacing earlier output;
-    the per-(split, label) row counts are written beside it as the job's report.
-    Returns the ingested table as read back.
+    the per-(split, label) row counts are written beside it as the job's report,
+    counted from the written table (an ``observe`` during the write would save
+    that pass, but on Spark 4.1 an observation makes the session's fitted
+    forests unserialisable afterwards). Returns the ingested table as read back.
     """
     scanned = FS.scan_images(spark, [root], recursive=True)
     rows = with_path_labels(FS.image_rows(scanned, from_root, to_root))
