@@ -94,7 +94,7 @@ def upsert_features(spark: SparkSession, base_dir: str, store_path: str | None =
     batches = [rows.where(F.col("extracted_at") < cutoff), rows.where(F.col("extracted_at") >= cutoff)]
     order = [F.col("extracted_at").desc(), F.col("embedding").isNotNull().desc()]
     store = upsert_in_batches(spark, store_path or work_path(spark, "feature-store"), batches,
-                              key="origin", order=order, repeat=2)
+                              key="origin", order=order, repeat=2, compact_after=1)
     return store.select("origin", "extracted_at", "label", "split", FT.n_values().alias("n_values"))
 
 
