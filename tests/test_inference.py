@@ -141,3 +141,29 @@ def test_identical_content_is_embedded_once(spark, tmp_path):
     a = {r.origin: r.embedding for r in shared.collect()}
     b = {r.origin: r.embedding for r in plain.collect()}
     assert a == b and len(a) == 24
+
+
+def test_embedding_matches_brute_force_pipeline(spark):
+    from tests.conftest import sf_dir
+    from tests.test_pixels import MEAN, STD, _resize_ref, _rgb
+    from pixelsieve.sources.tables import read_table
+    images = read_table(spark, sf_dir("sf0.01"), "scanned_images")
+    picked = [r.image for r in images.where("image.nChannels IN (1, 3, 4) AND image.height = 32").limit(2).collect()]
+    subset = spark.createDataFrame([(i,) for i in picked], SCANNED_IMAGES)
+    got = {r.origin: np.array(r.embedding) for r in INF.embed_images(subset).collect()}
+    backbone = INF.PooledProjectionBackbone()
+    inputs = 3 * backbone.grid * backbone.grid
+    weights = (np.random.default_rng(backbone.seed).standard_normal((inputs, backbone.dim)) / np.sqrt(inputs))
+    for i in picked:
+        rgb = _resize_ref(i.height, i.width, _rgb(i.height, i.width, i.nChannels, i.data))
+        pixels = [min(255, max(0, int(np.floor(v + 0.5)))) for v in rgb]
+        cell = 224 // backbone.grid
+        pooled = []
+        for k in range(3):
+            for gy in range(backbone.grid):
+                for gx in range(backbone.grid):
+                    vals = [(pixels[((y * 224) + x) * 3 + k] / 255 - MEAN[k]) / STD[k]
+                            for y in range(gy * cell, (gy + 1) * cell) for x in range(gx * cell, (gx + 1) * cell)]
+                    pooled.append(sum(vals) / len(vals))
+        want = np.maximum(np.array(pooled) @ weights, 0)
+        assert np.allclose(got[i.origin], want, rtol=1e-3, atol=1e-3)
