@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pixelsieve.schemas import TABLE_SCHEMAS
+from pixelsieve.schemas import METRICS, RUN_METRICS, TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -48,3 +48,8 @@ def cached_table(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
         yield cached
     finally:
         cached.unpersist()
+
+
+def read_metrics(spark: SparkSession, path: str, per_run: bool = False) -> DataFrame:
+    """Read a stored metrics table in full with its declared schema."""
+    return spark.read.schema(RUN_METRICS if per_run else METRICS).parquet(path)

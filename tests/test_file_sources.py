@@ -112,3 +112,24 @@ def test_pack_files_digests_and_manifest(spark, tmp_path):
                    "/u/b/%20z.png": ("/u/b", "%20z.png", hashlib.sha256(b"z").hexdigest())}
     manifest = {r.folder: (r.n_files, r.n_bytes) for r in spark.read.parquet(f"file://{tmp_path}/m").collect()}
     assert manifest == {"/u/a": (2, 3), "/u/b": (1, 1)}
+
+
+def test_pack_folder_reads_storage_directly(spark, tree, tmp_path):
+    import hashlib
+    packed = {r.path.rsplit("/corpus/", 1)[1]: r for r in FS.pack_folder(
+        spark, tree, f"file://{tmp_path}/packed", f"file://{tmp_path}/manifest").collect()}
+    visible = {p for p in FILES if not os.path.basename(p).startswith("_")}
+    assert set(packed) <= visible and set(packed) >= {p for p in visible if FILES[p]}
+    for p, r in packed.items():
+        assert r.sha256 == hashlib.sha256(FILES[p]).hexdigest() and r.length == len(FILES[p])
+    manifest = spark.read.parquet(f"file://{tmp_path}/manifest").collect()
+    assert sum(r.n_files for r in manifest) == len(packed)
+
+
+def test_metrics_read_back_with_declared_schema(spark, tmp_path):
+    from pixelsieve import schemas
+    from pixelsieve.sources.tables import read_metrics
+    row = [("random_forest", 0.9, 0.9, 0.9, 0.9, 9, 9, 1, 1, 80, 20)]
+    spark.createDataFrame(row, schemas.METRICS).write.parquet(f"file://{tmp_path}/m")
+    back = read_metrics(spark, f"file://{tmp_path}/m")
+    assert back.schema == schemas.METRICS and back.collect()[0].test_samples == 20
