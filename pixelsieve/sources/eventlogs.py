@@ -1,8 +1,8 @@
 """Reading Spark event-log folders into (log_path, line_no, line) rows.
 
 Plain logs are read as text in ordinary splits, so a large log spans many
-tasks: within a file, splits are numbered in offset order and rows in read
-order, and the 1-based line number is a row number over that order.
+tasks: rows are numbered within their split in read order, and each split
+starts where the splits before it in the file end.
 
 Compressed logs (zstd, Spark's default codec) cannot be split; each file is
 decompressed as a stream in one task. Spark rolls such logs into files of
@@ -31,11 +31,22 @@ FILE_LINES = T.StructType([T.StructField("file_path", T.StringType()), T.StructF
 
 
 def _plain_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of uncompressed logs numbered per file without sorting a whole file in one task.
+
+    Rows are numbered within their split (bounded by the split size), and each
+    split's offset is a prefix sum over a table of one row per split.
+    """
     raw = spark.read.format("text").load(paths).select(
-        strip_file_scheme(decode_uri(F.col("_metadata.file_path"))).alias("file_path"), F.col("_metadata.file_block_start").alias("_start"),
+        strip_file_scheme(decode_uri(F.col("_metadata.file_path"))).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
-    order = Window.partitionBy("file_path").orderBy("_start", "_id")
-    return raw.select("file_path", F.row_number().over(order).cast("long").alias("line_in_file"), "line")
+    numbered = raw.withColumn(
+        "_k", F.row_number().over(Window.partitionBy("file_path", "_start").orderBy("_id")))
+    splits = raw.groupBy("file_path", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, ["file_path", "_start"]).select(
+        "file_path", (F.col("_offset") + F.col("_k")).cast("long").alias("line_in_file"), "line")
 
 
 def _decompress_lines(batches, rows_per_batch: int = 4096):
