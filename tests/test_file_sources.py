@@ -133,3 +133,16 @@ def test_metrics_read_back_with_declared_schema(spark, tmp_path):
     spark.createDataFrame(row, schemas.METRICS).write.parquet(f"file://{tmp_path}/m")
     back = read_metrics(spark, f"file://{tmp_path}/m")
     assert back.schema == schemas.METRICS and back.collect()[0].test_samples == 20
+
+
+def test_scan_takes_folder_names_literally(spark, tmp_path):
+    # Made-up folders for the test: one name holds glob characters, one folder is missing.
+    for rel in ("b{1}/train/FAKE/a.png", "b-2/train/FAKE/b.png"):
+        path = tmp_path / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(png(1, 1, 3, [1, 2, 3]))
+    folders = [f"{tmp_path}/b{{1}}/train/FAKE", f"{tmp_path}/b-2/train/FAKE", f"{tmp_path}/b-3/train/FAKE"]
+    rows = sorted(r.origin.rsplit("/", 4)[1] for r in ING.image_scan(spark, folders).collect())
+    assert rows == ["b-2", "b{1}"]
+    plain = sorted(r.origin.rsplit("/", 4)[1] for r in ING.image_scan(spark, folders[1:]).collect())
+    assert plain == ["b-2"]
