@@ -197,7 +197,7 @@ def repeated_content_audit(images: DataFrame) -> DataFrame:
 def approx_distinct_content(images: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows with HyperLogLog++ estimates of distinct buffers and origins."""
     i = F.col("image")
-    data = F.when(F.octet_length(i["data"]) > 0, F.sha2(i["data"], 256))
+    data = F.when(F.octet_length(i["data"]) > 0, i["data"])
     return images.agg(F.count(F.lit(1)).alias("n_rows"),
                       F.approx_count_distinct(data, rsd).alias("approx_distinct_data"),
                       F.approx_count_distinct(i["origin"], rsd).alias("approx_distinct_origins"))
