@@ -383,3 +383,32 @@ def drift_alerts(scored: DataFrame, days: int = 7, margin: float = 0.05) -> Data
         F.count(F.lit(1)).over(trailing).cast("int").alias("trailing_days"))
     return out.withColumn("alert", F.coalesce(
         F.col("accuracy") < F.col("trailing_accuracy") - F.lit(margin), F.lit(False)))
+
+
+def model_agreement(scored: DataFrame) -> DataFrame:
+    """How often two models of a run agree on the same held-out images, and who is right otherwise.
+
+    Rows are paired per (run_id, origin) across the run's models, model_a
+    sorting before model_b; an image yields one pair per pair of models that
+    scored it, so the join output is bounded by the number of models, not by
+    the size of the run.
+    """
+    a = scored.select("run_id", "origin", "label", F.col("model").alias("model_a"),
+                      F.col("prediction").alias("pred_a"))
+    b = scored.select("run_id", "origin", F.col("model").alias("model_b"), F.col("prediction").alias("pred_b"))
+    pairs = a.join(b, ["run_id", "origin"]).where(F.col("model_a") < F.col("model_b"))
+    agree = F.col("pred_a") == F.col("pred_b")
+    right_a, right_b = F.col("pred_a") == F.col("label"), F.col("pred_b") == F.col("label")
+    out = pairs.groupBy("run_id", "model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("n_both"), F.count(F.when(agree, 1)).alias("n_agree"),
+        F.count(F.when(agree & right_a, 1)).alias("agree_correct"),
+        F.count(F.when(~agree & right_a, 1)).alias("a_right_when_disagree"),
+        F.count(F.when(~agree & right_b, 1)).alias("b_right_when_disagree"),
+        F.count(F.when(right_a, 1)).alias("correct_a"), F.count(F.when(right_b, 1)).alias("correct_b"))
+    return out.select(
+        "run_id", "model_a", "model_b", "n_both", (F.col("n_agree") / F.col("n_both")).alias("agreement"),
+        (F.col("correct_a") / F.col("n_both")).alias("accuracy_a"),
+        (F.col("correct_b") / F.col("n_both")).alias("accuracy_b"),
+        F.try_divide(F.col("agree_correct").cast("double"), F.col("n_agree").cast("double"))
+        .alias("accuracy_when_agree"),
+        (F.col("n_both") - F.col("n_agree")).alias("n_disagree"), "a_right_when_disagree", "b_right_when_disagree")

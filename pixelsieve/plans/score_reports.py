@@ -142,6 +142,11 @@ def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.drift_alerts(_heldout(spark, base_dir))
 
 
+def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement of each run's two classifiers on the same held-out images, and who is right otherwise."""
+    return E.model_agreement(_heldout(spark, base_dir))
+
+
 def metrics_readback(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the per-run metrics table and return it as read back by its reader."""
     known = E.scored_set(_scores(spark, base_dir), split=None, known_labels=True)
@@ -413,3 +418,21 @@ w AS (
                                                            AND INTERVAL 1 DAY PRECEDING))
 SELECT *, coalesce(accuracy < trailing_accuracy - 0.05, false) AS alert FROM w
 """
+
+MODEL_AGREEMENT_SQL = f"""
+WITH s AS ({HELDOUT_SQL}),
+p AS (
+  SELECT a.run_id, a.model AS model_a, b.model AS model_b, a.label, a.prediction AS pa, b.prediction AS pb
+  FROM s a JOIN s b ON a.run_id = b.run_id AND a.origin = b.origin AND a.model < b.model),
+g AS (
+  SELECT run_id, model_a, model_b, count(*) AS n_both, count(*) FILTER (WHERE pa = pb) AS n_agree,
+    count(*) FILTER (WHERE pa = pb AND pa = label) AS agree_correct,
+    count(*) FILTER (WHERE pa <> pb AND pa = label) AS a_right_when_disagree,
+    count(*) FILTER (WHERE pa <> pb AND pb = label) AS b_right_when_disagree,
+    count(*) FILTER (WHERE pa = label) AS correct_a, count(*) FILTER (WHERE pb = label) AS correct_b
+  FROM p GROUP BY ALL)
+SELECT run_id, model_a, model_b, n_both, n_agree / n_both AS agreement, correct_a / n_both AS accuracy_a,
+  correct_b / n_both AS accuracy_b, agree_correct / nullif(n_agree, 0) AS accuracy_when_agree,
+  n_both - n_agree AS n_disagree, a_right_when_disagree, b_right_when_disagree
+FROM g
+"""

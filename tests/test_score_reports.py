@@ -31,6 +31,7 @@ CASES = [
     (R.threshold_sweep, R.THRESHOLD_SWEEP_SQL),
     (R.calibration_table, R.CALIBRATION_TABLE_SQL),
     (R.drift_alerts, R.DRIFT_ALERTS_SQL),
+    (R.model_agreement, R.MODEL_AGREEMENT_SQL),
 ]
 
 
