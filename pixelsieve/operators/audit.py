@@ -7,6 +7,7 @@ data rather than printing them, and keep going past a failing stage.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -232,19 +233,20 @@ def verify_stages(spark: SparkSession, stages: Mapping[str, tuple], expected: Ma
     schema = T.StructType([
         T.StructField("stage", T.StringType()), T.StructField("readable", T.BooleanType()),
         T.StructField("n_rows", T.LongType()), T.StructField("bad_vectors", T.LongType())])
-    parts = []
-    for name, (opener, distinct_col, check_vectors) in stages.items():
+
+    def check(name, opener, distinct_col, check_vectors):
         try:
             df = opener()
-            aggs = [(F.count_distinct(distinct_col) if distinct_col else F.count(F.lit(1))).cast("long").alias("n_rows")]
-            if check_vectors:
-                aggs.append(F.count(F.when(~is_usable(size=size), 1)).cast("long").alias("bad_vectors"))
-            else:
-                aggs.append(F.lit(None).cast("long").alias("bad_vectors"))
-            row = df.agg(*aggs).collect()[0]
-            parts.append((name, True, row["n_rows"], row["bad_vectors"]))
+            n = F.count_distinct(distinct_col) if distinct_col else F.count(F.lit(1))
+            bad = F.count(F.when(~is_usable(size=size), 1)) if check_vectors else F.lit(None)
+            row = df.agg(n.cast("long").alias("n_rows"), bad.cast("long").alias("bad_vectors")).collect()[0]
+            return name, True, row["n_rows"], row["bad_vectors"]
         except Exception:
-            parts.append((name, False, None, None))
+            return name, False, None, None
+
+    # The stages are independent scans, so they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(stages))) as pool:
+        parts = list(pool.map(lambda item: check(item[0], *item[1]), stages.items()))
     report = spark.createDataFrame(parts, schema)
     exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()],
                                 "stage string, expected bigint")
