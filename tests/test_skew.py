@@ -43,3 +43,22 @@ def test_hot_run_metrics_are_exact(spark):
     got = {r.run_id: r for r in E.outcome_counts(scored).collect()}
     hot = got["run-hot"]
     assert hot.true_positive + hot.true_negative + hot.false_positive + hot.false_negative == 10_000
+
+
+def test_hot_placeholder_picture_is_counted_exactly(spark):
+    from pixelsieve.operators import audit as A
+    # Made-up corpus for the test: a third of the rows carry one placeholder picture.
+    n = 9_000
+    ids = spark.range(n)
+    hot = F.col("id") % 3 == 0
+    data = F.when(hot, F.lit(bytes(12))).otherwise(F.unhex(F.lpad(F.hex(F.col("id")), 24, "0")))
+    split = F.when(F.col("id") % 2 == 0, "train").otherwise("test")
+    origin = F.concat(F.lit("/c/"), split, F.lit("/FAKE/"), F.col("id").cast("string"), F.lit(".png"))
+    images = ids.select(F.struct(origin.alias("origin"), F.lit(2).alias("height"), F.lit(2).alias("width"),
+                                 F.lit(3).alias("nChannels"), F.lit(16).alias("mode"), data.alias("data"))
+                        .alias("image"))
+    rows = A.repeated_content_audit(images).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.n_rows, r.n_origins, r.cross_split) == (n // 3, n // 3, True)
+    assert r.n_train + r.n_test == n // 3
