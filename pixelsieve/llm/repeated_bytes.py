@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelsieve.llm.arrays import BYTE_VALUES, anchors, gram_hashes, mix, prefix_sums, stretch_hashes, text_slices
@@ -28,6 +28,8 @@ from pixelsieve.llm.suffix_runs import encode_run, merge_runs
 from pixelsieve.session import ship_package
 
 RUN_KEYS = 50_000
+#: A place packs an anchor's position and, where its surroundings repeat at once, the distance to the last repeat.
+PLACE_BITS = 31
 
 
 def _gram(min_bytes: int) -> int:
@@ -62,7 +64,7 @@ def _list_anchors(min_bytes: int):
                 yield pa.RecordBatch.from_pydict({
                     "gram": grams[at[first]].view(np.int64), "around": around[first].view(np.int64),
                     "row_key": keys[part.first:part.last][row[first]],
-                    "first_at": at[first] - offset, "last_at": at[last] - offset, "n": last - first + 1})
+                    "place": (at[first] - offset) << PLACE_BITS | (at[last] - at[first])})
     return run
 
 
@@ -223,20 +225,24 @@ def cut_repeated_bytes(documents: DataFrame, min_bytes: int = 200, id_column: st
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
         .withColumn("row_key", F.xxhash64("id", "text"))
     n_ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = texts.mapInArrow(_list_anchors(min_bytes), "gram long, around long, row_key long, "
-                              "first_at long, last_at long, n long").repartition("gram")
-    repeated = placed.join(placed.groupBy("gram").agg(F.sum("n").alias("in_all")).where("in_all > 1"), "gram")
+    first_at = F.shiftright("place", PLACE_BITS)
+    last_at = first_at + F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
+    n = F.when(first_at == last_at, 1).otherwise(2)
+    # both uses below need all columns, so that they read one exchange
+    repeated = texts.mapInArrow(
+        _list_anchors(min_bytes), "gram long not null, around long not null, row_key long not null, place long not null"
+    ).repartition("gram").withColumn("in_all", F.sum(n).over(Window.partitionBy("gram"))).where("in_all > 1")
     chosen = repeated.groupBy("gram", "around").agg(
-        F.min(F.struct("row_key", "first_at")).alias("place"), F.sum("n").alias("n")
-    ).groupBy(F.col("place.row_key").alias("row_key")).agg(
-        F.collect_list(F.struct("gram", "around", F.col("place.first_at").alias("at"), "n")).alias("places"))
+        F.min(F.struct("row_key", "place")).alias("first"), F.sum(n).alias("n")
+    ).groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct(
+        "gram", "around", F.shiftright("first.place", PLACE_BITS).alias("at"), "n")).alias("places"))
     by_row = texts.repartition("row_key")
-    runs = by_row.join(chosen, "row_key").select("text", "places").mapInArrow(
+    runs = by_row.join(chosen, "row_key").mapInArrow(
         _sort_suffixes(min_bytes, n_ranges), "part int, run binary, lefts binary, left_sizes binary, infos binary")
-    marks = runs.groupBy("part").applyInArrow(_merge_suffixes(min_bytes), "gram long, around long, least long, most long")
+    marks = runs.groupBy("part").applyInArrow(
+        _merge_suffixes(min_bytes), "gram long not null, around long not null, least long, most long")
     found = repeated.join(marks, ["gram", "around"]).groupBy("row_key").agg(F.collect_list(F.struct(
-        (F.col("first_at") - F.col("most")).alias("start"),
-        (F.col("last_at") - F.col("least") + min_bytes).alias("end"))).alias("found"))
+        (first_at - F.col("most")).alias("start"), (last_at - F.col("least") + min_bytes).alias("end"))).alias("found"))
     id_type = documents.schema[id_column].dataType.simpleString()
     return by_row.join(found, "row_key", "left").mapInArrow(
         _cut, f"id {id_type}, text string, n_bytes long, cuts array<struct<start: long, end: long>>, kept binary") \

@@ -23,13 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelsieve.llm.arrays import anchors, gram_hashes, text_slices, words_of
 from pixelsieve.llm.suffix_automaton import SuffixAutomaton
 from pixelsieve.session import ship_package
 
+#: Stands for a null id in joins.
+NO_ID = -1 << 63
+
 
 def _gram(window: int) -> int:
     return max(1, window // 4)
@@ -135,7 +138,7 @@ def _read_shard(window: int):
         stretches = [(text, list(zip(places[::2], places[1::2])))
                      for text, places in zip(table.column("stretch").to_pylist(), table.column("places").to_pylist())]
         found = np.array(list(known_windows(stretches, window)), dtype=np.int64).reshape(-1, 3)
-        return pa.table({"id": found[:, 0], "start": found[:, 1], "end": found[:, 2]})
+        return pa.table({"key": found[:, 0], "start": found[:, 1], "end": found[:, 2]})
     return run
 
 
@@ -171,15 +174,19 @@ def cut_known_passages(documents: DataFrame, window: int = 50, id_column: str =
     """
     spark = documents.sparkSession
     ship_package(spark)
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")) \
+        .withColumn("key", F.coalesce("id", F.lit(NO_ID)))
     n_shards = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = texts.where("id is not null").mapInArrow(_list_anchors(window), "gram long, id long").repartition("gram")
-    owned = placed.groupBy("gram").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    shared = placed.join(owned, "gram").groupBy("id").agg(F.collect_list(F.struct("gram", "owner")).alias("shared"))
-    by_id = texts.repartition("id")
-    found = by_id.join(shared, "id").mapInArrow(
+    same = Window.partitionBy("gram")
+    shared = texts.where("id is not null").mapInArrow(_list_anchors(window), "gram long not null, id long not null") \
+        .repartition("gram").withColumns({"owner": F.min("id").over(same), "last": F.max("id").over(same)}) \
+        .where("owner < last").groupBy(F.col("id").alias("key")).agg(
+            F.collect_list(F.struct("gram", "owner")).alias("shared"))
+    # both joins need all columns of the texts, so that they read one exchange
+    by_key = texts.repartition("key")
+    found = by_key.join(shared, "key").mapInArrow(
         _cut_stretches(window, n_shards), "shard long, stretch binary, places array<long>"
-    ).groupBy("shard").applyInArrow(_read_shard(window), "id long, start long, end long")
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    return by_id.join(spans, "id", "left").mapInArrow(
+    ).groupBy("shard").applyInArrow(_read_shard(window), "key long not null, start long, end long")
+    spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    return by_key.join(spans, "key", "left").mapInArrow(
         _keep_rest, "id long, text string, n_words long, n_removed long, kept string").withColumnRenamed("id", id_column)
