@@ -216,13 +216,15 @@ def cut_repeated_bytes(documents: DataFrame, min_bytes: int = 200, id_column: st
     All occurrences go, the first included, and also those within one document; no
     string crosses documents. Returns the id, ``text``, ``n_bytes``, ``cuts`` (the
     removed runs as start and end) and ``kept`` (the other bytes, which may end or
-    begin inside a character). A null or empty text gives no bytes and no cuts; a null
-    id is kept; rows that are fully alike count as copies of each other. Other columns
-    are not carried.
+    begin inside a character), beside the other columns; one that has the name of a
+    result is replaced. A null or empty text gives no bytes and no cuts; a null id is
+    kept; rows that are alike count as copies of each other.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
+    others = [c for c in documents.columns if c not in (id_column, text_column, "text", "n_bytes", "cuts", "kept")]
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct(*others).alias("others")
+                             if others else F.lit(None).cast("int").alias("others")) \
         .withColumn("row_key", F.xxhash64("id", "text"))
     n_ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     first_at = F.shiftright("place", PLACE_BITS)
@@ -243,7 +245,8 @@ def cut_repeated_bytes(documents: DataFrame, min_bytes: int = 200, id_column: st
         _merge_suffixes(min_bytes), "gram long not null, around long not null, least long, most long")
     found = repeated.join(marks, ["gram", "around"]).groupBy("row_key").agg(F.collect_list(F.struct(
         (first_at - F.col("most")).alias("start"), (last_at - F.col("least") + min_bytes).alias("end"))).alias("found"))
-    id_type = documents.schema[id_column].dataType.simpleString()
+    kinds = dict(texts.dtypes)
     return by_row.join(found, "row_key", "left").mapInArrow(
-        _cut, f"id {id_type}, text string, n_bytes long, cuts array<struct<start: long, end: long>>, kept binary") \
-        .withColumnRenamed("id", id_column)
+        _cut, f"id {kinds['id']}, text string, others {kinds['others']}, n_bytes long, "
+              "cuts array<struct<start: long, end: long>>, kept binary") \
+        .select(F.col("id").alias(id_column), "text", *(F.col("others")[c].alias(c) for c in others), "n_bytes", "cuts", "kept")
