@@ -27,7 +27,7 @@ from pixelsieve.llm.arrays import LOWER, prefix_sums, stretch_hashes, text_slice
 from pixelsieve.session import ship_package
 
 PART_BYTES = 16 << 20
-BLOCK = 16
+BLOCK = 4
 K1, B = 1.2, 0.75
 
 
@@ -46,28 +46,32 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str | None, str | None]], width: int):
         items = [item for item in items if words_of_text(item[1]) or words_of_text(item[2])]
         texts = [words_of_text(q) + words_of_text(a) for _, q, a in items]
-        order = sorted(range(len(items)), key=lambda i: len(texts[i]))  # alike lengths make tight blocks
+        found = Counter(w for text in texts for w in set(text))
+        # items that share their commonest word, and so most likely their language, make tight blocks
+        order = sorted(range(len(items)), key=lambda i: (max(texts[i], key=lambda w: (found[w], w)), len(texts[i])))
         self.ids = [items[i][0] for i in order]
         self.questions = [_grams(words_of_text(items[i][1]), width) for i in order]
         self.answers = [_grams(words_of_text(items[i][2]), width) for i in order]
         self.longest = max(map(len, texts), default=0)
         self.width = width
         mean = sum(map(len, texts)) / max(1, len(texts))
-        found = Counter(w for text in texts for w in set(text))
-        self.postings: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
+        postings: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for i, j in enumerate(order):
             own = {w: np.log1p((len(texts) - found[w] + 0.5) / (found[w] + 0.5)) * n * (K1 + 1)
                    / (n + K1 * (1 - B + B * len(texts[j]) / mean)) for w, n in Counter(texts[j]).items()}
             total = sum(own.values())
             for w, score in own.items():
-                self.postings[w].append((i, score / total))
-        self.words = sorted(self.postings)
+                postings[w].append((i, score / total))
+        self.words = sorted(postings)
         n_blocks = max(1, -(-len(items) // BLOCK))
-        self.most = np.zeros((len(self.words) + 1, n_blocks), dtype=np.float32)
+        blocks: list[dict[int, np.ndarray]] = [{} for _ in range(n_blocks)]
         for w, word in enumerate(self.words):
-            for i, score in self.postings[word]:
-                self.most[w, i // BLOCK] = max(self.most[w, i // BLOCK], score)
-        self.bound = self.most.max(axis=1)
+            for i, score in postings[word]:
+                blocks[i // BLOCK].setdefault(w, np.zeros(BLOCK, dtype=np.float32))[i % BLOCK] = score
+        self.blocks = [(np.array(list(x), dtype=np.int64), np.array(list(x.values())).reshape(-1, BLOCK)) for x in blocks]
+        self.most = np.zeros((len(self.words) + 1, n_blocks), dtype=np.float32)
+        for block, (own, scores) in enumerate(self.blocks):
+            self.most[own, block] = scores.max(axis=1, initial=0)
         joined = np.frombuffer(b"".join(self.words) or b"\0", np.uint8)
         ends = np.cumsum([0, *map(len, self.words)])
         hashes = np.concatenate([stretch_hashes(prefix_sums(BYTE_VALUES[joined[a:b]]), np.array([0]), np.array([b - a]))
@@ -80,33 +84,18 @@ class ItemIndex:
         at = np.searchsorted(self.hashes[:-1], hashes)
         return np.where(self.hashes[at] == hashes, np.append(self.order, -1)[at], -1)
 
-    def search(self, words: list[int], least: float) -> list[int]:
-        """Items that score at least ``least`` against these distinct words, block by block."""
-        lists = [self.postings[self.words[w]] for w in words]
-        at = [0] * len(lists)
+    def search(self, words: np.ndarray, least: float) -> list[int]:
+        """Items that score at least ``least`` against these distinct words, in order.
+
+        The search moves from one block that the words can lift to the threshold to the next.
+        """
         found = []
-        while True:
-            live = sorted((lists[i][at[i]][0], i) for i in range(len(lists)) if at[i] < len(lists[i]))
-            reach = 0.0
-            for item, i in live:  # the pivot: the first item that the words up to here can lift to the threshold
-                reach += float(self.bound[words[i]])
-                if reach >= least:
-                    break
-            else:
-                return found
-            block = item // BLOCK
-            goal = (block + 1) * BLOCK
-            if float(self.most[words, block].sum()) >= least:
-                scores: Counter = Counter()
-                for i, own in enumerate(lists):
-                    k = at[i]
-                    while k < len(own) and own[k][0] < goal:
-                        scores[own[k][0]] += own[k][1]
-                        k += 1
-                found += [i for i, score in sorted(scores.items()) if score >= least and i >= block * BLOCK]
-            for i, own in enumerate(lists):
-                while at[i] < len(own) and own[at[i]][0] < goal:
-                    at[i] += 1
+        for block in np.flatnonzero(self.most[words].sum(axis=0) >= least).tolist():
+            own, scores = self.blocks[block]
+            at = np.minimum(np.searchsorted(own, words), len(own) - 1)
+            reached = scores[at[own[at] == words]].sum(axis=0)
+            found += (np.flatnonzero(reached >= least) + block * BLOCK).tolist()
+        return found
 
     def overlap(self, item: int, grams: set[tuple[bytes, ...]], words: set[bytes]) -> tuple[float, float]:
         """Shares of the question's and of the answer's n-grams that a text holds; 1 for a part without words."""
@@ -122,8 +111,9 @@ class ItemIndex:
 def _find(index, least_score: float, least_overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: ItemIndex = index.value
-        half = max(128, items.longest)
-        bound = items.bound
+        half = max(64, items.longest)
+        columns = np.ascontiguousarray(items.most.T)
+        n_words = len(items.most)
         for batch in batches:
             ids, texts = batch.column("id").to_pylist(), batch.column("text")
             rows: list[tuple] = []
@@ -137,16 +127,17 @@ def _find(index, least_score: float, least_overlap: float):
                 stride = np.int64(place.max(initial=0) + 2)
                 hit = known >= 0
                 passage = row[hit] * stride + place[hit]
-                keys = np.unique(np.concatenate((passage + 1, passage)) * np.int64(len(bound)) + np.tile(known[hit], 2))
-                passage, word = keys // len(bound), keys % len(bound)
+                keys = np.unique(np.concatenate((passage + 1, passage)) * np.int64(n_words) + np.tile(known[hit], 2))
+                passage, word = keys // n_words, keys % n_words
                 if not len(keys):
                     continue
                 begin = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-                able = np.add.reduceat(bound[word], begin) >= least_score
+                able = np.zeros(len(begin), dtype=bool)
+                for most in columns:
+                    able |= np.add.reduceat(most[word], begin) >= least_score
                 found: dict[int, set[int]] = defaultdict(set)
                 for a, b in zip(begin[able].tolist(), np.append(begin[1:], len(keys))[able].tolist()):
-                    if items.most[word[a:b]].sum(axis=0).max() >= least_score:
-                        found[int(passage[a] // stride)].update(items.search(word[a:b].tolist(), least_score))
+                    found[int(passage[a] // stride)].update(items.search(word[a:b], least_score))
                 for i, candidates in found.items():
                     if candidates:
                         words = words_of_text(texts[part.first + i].as_py())
@@ -162,7 +153,7 @@ def _find(index, least_score: float, least_overlap: float):
 
 
 def benchmark_leaks(documents: DataFrame, items: DataFrame, width: int = 5, least_overlap: float = 0.8,
-                    least_score: float = 0.6, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    least_score: float = 0.7, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A passage must reach

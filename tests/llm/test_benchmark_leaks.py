@@ -1,4 +1,8 @@
 import random
+from collections import Counter
+from math import log
+
+import numpy as np
 
 from pixelsieve.llm.benchmark_leaks import ItemIndex, benchmark_leaks
 
@@ -6,13 +10,22 @@ from pixelsieve.llm.benchmark_leaks import ItemIndex, benchmark_leaks
 def test_search_equals_scoring_every_item():
     """Made-up items of few words, so that many score alike."""
     rng = random.Random(1)
-    draw = lambda n: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randint(1, 2) for _ in range(n))
-    index = ItemIndex([(i, draw(rng.randint(1, 12)), None) for i in range(90)], 5)
-    for least in (0.3, 0.6, 0.9):
+    items = [[(rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randint(1, 2)).encode() for _ in range(rng.randint(1, 12))]
+             for _ in range(90)]
+    index = ItemIndex([(i, b" ".join(x).decode(), None) for i, x in enumerate(items)], 5)
+    mean = sum(map(len, items)) / len(items)
+    held = Counter(w for item in items for w in set(item))
+
+    def share(item: list[bytes], words: set[bytes]) -> float:
+        scores = {w: log(1 + (90 - held[w] + 0.5) / (held[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean))
+                  for w, n in Counter(item).items()}
+        return sum(s for w, s in scores.items() if w in words) / sum(scores.values())
+
+    for least in (0.301, 0.601, 0.901):
         for _ in range(60):
-            words = sorted(rng.sample(range(len(index.words)), rng.randint(1, 20)))
-            scores = [sum(s for w in words for i, s in index.postings[index.words[w]] if i == item) for item in range(90)]
-            assert index.search(words, least) == [i for i, s in enumerate(scores) if s >= least]
+            words = np.sort(rng.sample(range(len(index.words)), rng.randint(1, 20)))
+            found = {index.ids[i] for i in index.search(words, least)}
+            assert found == {i for i, item in enumerate(items) if share(item, {index.words[w] for w in words}) >= least}
 
 
 def test_finds_items_wherever_they_stand(spark):
