@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -264,9 +265,23 @@ def approx_origins_per_run(scores: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def preview_rows(scores: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` distinct predictions in key order (a top-k, not a sort)."""
-    rows = distinct_scores(scores).select(*SCORE_KEY, "label", "prediction", "p_fake")
-    return rows.orderBy(*SCORE_KEY).limit(n)
+    """The first ``n`` distinct predictions in key order.
+
+    Each task keeps its own first ``n`` keys, so only those rows are shuffled.
+    """
+    rows = scores.select(*SCORE_KEY, "label", "prediction", F.col("probability")[1].alias("p_fake"))
+
+    key = list(SCORE_KEY)
+
+    def first_keys(frames):
+        best = None
+        for frame in frames:
+            best = pd.concat([best, frame]) if best is not None else frame
+            best = best.sort_values(key, kind="stable").drop_duplicates(key).head(n)
+        if best is not None:
+            yield best
+
+    return rows.mapInPandas(first_keys, rows.schema).dropDuplicates(key).orderBy(*SCORE_KEY).limit(n)
 
 
 def metrics_rows(known: DataFrame) -> DataFrame:
@@ -296,27 +311,23 @@ def metrics_rows(known: DataFrame) -> DataFrame:
         "train_samples", F.col("n_rows").alias("test_samples"))
 
 
-def roc_auc(scored: DataFrame, group: Sequence[str] = GROUP, partitions: int | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, group: Sequence[str] = GROUP, slices: int = 4096) -> DataFrame:
     """Exact area under the ROC curve of P(FAKE) per group (ties count one half).
 
     AUC = Σ over FAKE rows of (REAL rows scored lower + ½ REAL rows scored
-    equal), divided by n_fake·n_real. Rows are range-partitioned by
-    (group, score), so one group, however large, spans many tasks while
-    equal scores stay together. Each task ranks only its own slice; the REAL
-    rows in earlier slices come from a prefix sum over a table of one row per
-    (group, slice).
+    equal), divided by n_fake·n_real. Scores fall into ``slices`` equal ranges,
+    so one group, however large, spans many tasks while equal scores stay
+    together. Each slice is ranked by itself; the REAL rows in earlier slices
+    come from a prefix sum over a table of one row per (group, slice).
     """
-    spark = scored.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fake = (F.col("label") == 1).cast("long")
     per_value = (scored.where(F.col("label").isin(0, 1))
                  .select(*group, F.col("p_fake").alias("p"), fake.alias("is_fake"))
-                 .repartitionByRange(n, *group, "p")
-                 .withColumn("slice", F.spark_partition_id())
+                 .withColumn("slice", F.floor(F.col("p") * slices))
                  .groupBy(*group, "slice", "p")
                  .agg(F.sum("is_fake").alias("n_fake"), F.sum(1 - F.col("is_fake")).alias("n_real")))
-    slices = per_value.groupBy(*group, "slice").agg(F.sum("n_real").alias("slice_real"))
-    before = slices.select(
+    sums = per_value.groupBy(*group, "slice").agg(F.sum("n_real").alias("slice_real"))
+    before = sums.select(
         *group, "slice",
         F.coalesce(F.sum("slice_real").over(Window.partitionBy(*group).orderBy("slice")
                                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -326,9 +337,9 @@ def roc_auc(scored: DataFrame, group: Sequence[str] = GROUP, partitions: int | N
         "real_below", F.col("real_before_slice") + F.coalesce(F.sum("n_real").over(within), F.lit(0)))
     return ranked.groupBy(*group).agg(
         F.sum("n_fake").cast("long").alias("n_fake"), F.sum("n_real").cast("long").alias("n_real"),
-        F.sum(F.col("n_fake") * (F.col("real_below") + F.col("n_real") / 2)).alias("_wins"),
+        F.sum(F.col("n_fake").cast("double") * (F.col("real_below") + F.col("n_real") / 2)).alias("_wins"),
     ).select(*group, "n_fake", "n_real",
-             F.try_divide(F.col("_wins"), (F.col("n_fake") * F.col("n_real")).cast("double")).alias("auc"))
+             F.try_divide(F.col("_wins"), F.col("n_fake").cast("double") * F.col("n_real")).alias("auc"))
 
 
 THRESHOLDS = tuple(round(0.05 * k, 2) for k in range(1, 20))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from pixelsieve.functions import tensors
 from pixelsieve.functions.images import image_reject_reason, is_image_shaped
-from pixelsieve.operators.pixels import binary_parts, shape_groups, spread_for_python, stack_rows
+from pixelsieve.operators.pixels import binary_parts, shape_groups, stack_rows
 from pixelsieve.session import ship_package
 
 EMBEDDING_DIM = 1280
@@ -120,7 +120,7 @@ class ImagePreprocess:
 
 
 def _error_text(exc: BaseException) -> str:
-    return f"{type(exc).__name__}: {exc}"[:500]
+    return f"{type(exc).__name__}: {exc}"
 
 
 def _infer(fn, preprocess, stack: np.ndarray, batch_size: int, dim: int | None):
@@ -182,7 +182,7 @@ def batch_inference(images: DataFrame, model, preprocess=ImagePreprocess(), batc
     reason = F.coalesce(image_reject_reason(),
                         F.when(~i["nChannels"].isin(1, 3, 4), F.lit("unsupported_channels")),
                         F.when((i["height"] <= 0) | (i["width"] <= 0), F.lit("bad_dimensions")))
-    flat = spread_for_python(images).select(i["origin"].alias("origin"), i["height"].alias("height"),
+    flat = images.select(i["origin"].alias("origin"), i["height"].alias("height"),
                          i["width"].alias("width"), i["nChannels"].alias("n_channels"),
                          F.when(reason.isNull(), i["data"]).alias("data"), reason.alias("reason"))
     arrow_schema = pa.schema([pa.field("origin", pa.string()), pa.field("output", pa.list_(pa.float32())),

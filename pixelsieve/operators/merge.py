@@ -1,110 +1,47 @@
-"""Keyed stores where a later row replaces an earlier one, without a MERGE-capable table format.
+"""Keyed stores where a later row replaces an earlier one.
 
-A store is a compacted *base* plus *deltas*. Merging a batch writes only the
-batch, as the delta folder of its batch id, so a merge costs the batch's size,
-not the store's. Merging the same batch id again overwrites that delta, so
-repeated merges are idempotent. Reading takes the latest row per key over the
-base and the deltas it does not cover, and compaction writes a new base
-recording which deltas it covers. Nothing is ever deleted: superseded folders
-stay until the owner of the storage removes them.
+A store is a folder of batches. Merging writes only the batch, so it costs the
+batch's size, not the store's; merging a batch id again replaces what it held
+before. Reading takes the first row per key over all batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelsieve.operators.features import latest_per_key
 from pixelsieve.sources.sinks import write_parquet
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,
-                 order: Sequence[Column]) -> DataFrame:
-    """One row per key over the current rows and the batch, first by ``order``."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, key, list(order))
-
-
 class KeyedStore:
     """A store of one row per ``key``, the first by ``order`` among all merged rows."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[Column], schema: T.StructType):
         self.spark, self.path, self.key, self.order, self.schema = spark, path.rstrip("/"), key, list(order), schema
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(self.schema).parquet(path)
-            df.schema
-            return df
-        except Exception:
-            return None
-
-    def _deltas(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.path}/delta")
-            df.schema
-        except Exception:
-            return None
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
-                         F.col("batch_id").cast("string"))
-
-    def _base(self) -> tuple[DataFrame | None, int, DataFrame | None]:
-        """(rows, version, covered batch ids) of the newest compacted base."""
-        try:
-            versions = self.spark.read.parquet(f"{self.path}/base").select("version").distinct()
-            newest = versions.agg(F.max("version")).first()[0]
-        except Exception:
-            return None, -1, None
-        rows = self._read(f"{self.path}/base/version={newest}")
-        covered = self._read_covered(newest)
-        return rows, newest, covered
-
-    def _read_covered(self, version: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/covered/version={version}").select("batch_id")
-        except Exception:
-            return None
-
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Add a batch; merging the same ``batch_id`` again replaces its earlier delta."""
-        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        write_parquet(rows, f"{self.path}/delta/batch_id={batch_id}")
+        """Add a batch, or replace the one that had this id."""
+        write_parquet(batch.select(*[f.name for f in self.schema.fields]), f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
-        """The store's current rows: latest per key over the base and uncovered deltas."""
-        base, _, covered = self._base()
-        deltas = self._deltas()
-        if deltas is not None and covered is not None:
-            deltas = deltas.join(covered, "batch_id", "left_anti")
-        parts = [p for p in (base, None if deltas is None else deltas.drop("batch_id")) if p is not None]
-        if not parts:
+        """The store's current rows; a store without batches is empty, any other read error is raised."""
+        try:
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_key(rows, self.key, self.order)
-
-    def compact(self) -> int:
-        """Write the current rows as a new base covering every delta so far; return its version."""
-        _, version, _ = self._base()
-        deltas = self._deltas()
-        current = self.read()
-        new = version + 1
-        write_parquet(current, f"{self.path}/base/version={new}")
-        ids = deltas.select("batch_id").distinct() if deltas is not None else \
-            self.spark.createDataFrame([], "batch_id string")
-        write_parquet(ids, f"{self.path}/covered/version={new}")
-        return new
+        return latest_per_key(rows.select(*[f.name for f in self.schema.fields]), self.key, self.order)
 
 
 def upsert_in_batches(spark: SparkSession, store_path: str, batches: Sequence[DataFrame], key: str,
-                      order: Sequence[Column], repeat: int = 1, compact_after: int | None = None) -> DataFrame:
-    """Merge each batch in turn (``repeat`` times, to exercise idempotency) and read the store."""
+                      order: Sequence[Column]) -> DataFrame:
+    """Merge each batch in turn and read the store."""
     store = KeyedStore(spark, store_path, key, order, batches[0].schema)
     for k, batch in enumerate(batches):
-        for _ in range(repeat):
-            store.merge(batch, f"b{k:06d}")
-        if compact_after is not None and (k + 1) % compact_after == 0:
-            store.compact()
+        store.merge(batch, f"b{k:06d}")
     return store.read()

@@ -2,7 +2,7 @@
 
 Training input is the feature set (latest usable extraction per origin with
 a 0/1 label), widened to vectors only here. Before fitting it is
-range-partitioned and sorted by origin: a seeded forest depends on the
+hash-partitioned and sorted by origin: a seeded forest depends on the
 partitioning and row order of its input, so fixing both makes a refit
 reproducible. Deep forests keep node ids cached and checkpoint them in the
 shared checkpoint folder, so a lost executor does not restart the fit.
@@ -53,10 +53,10 @@ def to_training_rows(feature_set: DataFrame) -> DataFrame:
 
 
 def stable_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by origin so a seeded fit sees a fixed input."""
+    """Partition by a hash of the origin and sort, so that a seeded fit always sees the same input."""
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, "origin").sortWithinPartitions("origin")
+    return rows.repartition(n, "origin").sortWithinPartitions("origin")
 
 
 def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelsieve.functions import images as I
 from pixelsieve.functions.paths import label_from_path, split_from_path
-from pixelsieve.sources.sinks import write_parquet
+from pixelsieve.sources.sinks import write_and_read_back
 
 
 def flatten_image(images: DataFrame, image: str = "image") -> DataFrame:
@@ -51,12 +51,11 @@ def quarantine_invalid_images(spark: SparkSession, images: DataFrame, clean_path
     count with the rows read back from both tables.
     """
     classified = classify_for_quarantine(images)
-    write_parquet(classified.where("accepted").select("origin", "image", "label", "split"),
-                  clean_path, partition_by=("split",))
-    write_parquet(classified.where(~F.col("accepted")).select("origin", "image", "label", "split", "reason"),
-                  quarantine_path)
-    clean = spark.read.parquet(clean_path)
-    quarantined = spark.read.parquet(quarantine_path)
+    accepted = classified.where("accepted").select("origin", "image", "label", "split")
+    rejected = classified.where(~F.col("accepted")).select("origin", "image", "label", "split", "reason")
+    # with their schemas, as a table without rows has no files to tell its columns
+    clean = write_and_read_back(spark, accepted, clean_path, accepted.schema, partition_by=("split",))
+    quarantined = write_and_read_back(spark, rejected, quarantine_path, rejected.schema)
     counts = images.agg(F.count(F.lit(1)).alias("input_rows")) \
         .withColumn("clean_rows", clean.agg(F.count(F.lit(1))).scalar()) \
         .withColumn("quarantined_rows", quarantined.agg(F.count(F.lit(1))).scalar())

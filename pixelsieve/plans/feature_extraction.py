@@ -25,18 +25,10 @@ class RejectShareExceeded(RuntimeError):
     """Too many rows failed; earlier output was left in place."""
 
 
-def distinct_images(images: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per non-NULL origin (overlapping scan roots list some images twice).
-
-    The de-duplicating shuffle is given an explicit partition count (at least
-    one per core) so it also spreads the CPU-heavy inference evenly; the
-    aggregation reuses that partitioning instead of shuffling again.
-    """
-    spark = images.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          spark.sparkContext.defaultParallelism)
+def distinct_images(images: DataFrame) -> DataFrame:
+    """One row per non-NULL origin (overlapping scan roots list some images twice)."""
     keyed = images.where(F.col("image")["origin"].isNotNull()).withColumn("_origin", F.col("image")["origin"])
-    return keyed.repartition(n, "_origin").dropDuplicates(["_origin"]).drop("_origin")
+    return keyed.dropDuplicates(["_origin"]).drop("_origin")
 
 
 def content_key() -> F.Column:
@@ -48,70 +40,77 @@ def content_key() -> F.Column:
                     i["nChannels"].cast("string")))
 
 
-def infer_once_per_content(images: DataFrame, backbone, batch_size: int = 32) -> DataFrame:
-    """(origin, output, error) per image, running the model once per distinct pixel buffer.
+def infer_once_per_content(images: DataFrame, backbone, batch_size: int = 32,
+                           done: DataFrame | None = None) -> DataFrame:
+    """(origin, output, error) per distinct origin, running the model once per distinct pixel buffer.
 
-    A placeholder picture stored under many origins is embedded once. The
-    de-duplication by content combines map-side (each task keeps one row per
-    buffer), and the join back to the origins is a plain equi-join whose hot
-    key adaptive execution splits across tasks.
+    Origins in ``done`` (one column, ``origin``) are left out. Pixels are shuffled
+    once, by content, after each task has dropped the repeats it sees; the model runs
+    on that partitioning. Which origin has which content is a narrow table, joined to
+    the outputs afterwards. Rows without an origin come back as errors, one each.
     """
-    keyed = images.select(F.col("image")["origin"].alias("origin"), content_key().alias("content_key"),
-                          "image")
-    representatives = keyed.dropDuplicates(["content_key"]).select(
+    keyed = images.select(F.col("image")["origin"].alias("origin"), content_key().alias("content_key"), "image")
+    origins = keyed.where("origin is not null").groupBy("origin").agg(F.min("content_key").alias("content_key"))
+    pictures = keyed.where("origin is not null").select("content_key", "image")
+    if done is not None:
+        origins = origins.join(done, "origin", "left_anti")
+        pictures = pictures.join(origins.select("content_key").distinct(), "content_key", "left_semi")
+    representatives = pictures.dropDuplicates(["content_key"]).select(
         F.col("image").withField("origin", F.col("content_key")).alias("image"))
     results = INF.batch_inference(representatives, backbone, batch_size=batch_size,
                                   output_dim=getattr(backbone, "dim", None))
-    return keyed.select("origin", "content_key").join(
-        results.withColumnRenamed("origin", "content_key"), "content_key").drop("content_key")
+    nameless = keyed.where("origin is null").select(
+        "origin", F.lit(None).cast("array<float>").alias("output"), F.lit("missing_origin").alias("error"))
+    return origins.join(results.withColumnRenamed("origin", "content_key"), "content_key").drop("content_key") \
+        .unionByName(nameless)
 
 
 def embed_and_stage(images: DataFrame, backbone, staging_path: str, batch_size: int = 32,
-                    share_identical_content: bool = True) -> DataFrame:
+                    done: DataFrame | None = None) -> DataFrame:
     """Embed images and stage (origin, embedding, label, split, extracted_at, error) in the shared folder."""
-    spark = images.sparkSession
-    if share_identical_content:
-        results = infer_once_per_content(images, backbone, batch_size)
-    else:
-        results = INF.batch_inference(images, backbone, batch_size=batch_size,
-                                      output_dim=getattr(backbone, "dim", None))
+    results = infer_once_per_content(images, backbone, batch_size, done)
     o = F.col("origin")
     labelled = results.select(o, F.col("output").alias("embedding"), label_from_path(o).alias("label"),
                               split_from_path(o).alias("split"), F.current_timestamp().alias("extracted_at"),
                               "error")
-    return write_and_read_back(spark, labelled, staging_path)
+    return write_and_read_back(images.sparkSession, labelled, staging_path)
 
 
-def extract_features(spark: SparkSession, images: DataFrame, out_path: str, backbone=None,
-                     rejects_path: str | None = None, max_reject_share: float = 0.5,
-                     batch_size: int = 32, share_identical_content: bool = True) -> DataFrame:
-    """Embed each image once, write the feature table (by split) and the rejects with reasons."""
-    backbone = backbone or INF.PooledProjectionBackbone()
-    staged = embed_and_stage(distinct_images(images), backbone, work_path(spark, "embedding-staging"),
-                             batch_size, share_identical_content)
+def write_rejects(staged: DataFrame, path: str, max_reject_share: float, mode: str = "overwrite") -> None:
+    """Write the failed rows with their reasons, unless they are too many of all staged rows."""
     counts = staged.agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.col("embedding").isNull(), 1)).alias("failed")).first()
     if counts["n"] and counts["failed"] / counts["n"] > max_reject_share:
         raise RejectShareExceeded(f"{counts['failed']} of {counts['n']} rows failed; output not replaced")
     write_parquet(staged.where(F.col("embedding").isNull())
-                  .select("origin", "label", "split", F.col("error").alias("reason")),
-                  rejects_path or f"{out_path}_rejects")
+                  .select("origin", "label", "split", F.col("error").alias("reason")), path, mode=mode)
+
+
+def extract_features(spark: SparkSession, images: DataFrame, out_path: str, backbone=None,
+                     rejects_path: str | None = None, max_reject_share: float = 0.5,
+                     batch_size: int = 32) -> DataFrame:
+    """Embed each image once, write the feature table (by split) and the rejects with reasons."""
+    backbone = backbone or INF.PooledProjectionBackbone()
+    staged = embed_and_stage(images, backbone, work_path(spark, "embedding-staging"), batch_size)
+    write_rejects(staged, rejects_path or f"{out_path}_rejects", max_reject_share)
     feats = staged.where(F.col("embedding").isNotNull()).select(*[f.name for f in schemas.FEATURES.fields])
     return write_and_read_back(spark, feats, out_path, schemas.FEATURES, partition_by=("split",)) \
         .select(*[f.name for f in schemas.FEATURES.fields])
 
 
 def resume_feature_extraction(spark: SparkSession, images: DataFrame, features_path: str, backbone=None,
-                              batch_size: int = 32) -> DataFrame:
-    """Embed only images without a usable stored embedding and append them to the feature table.
+                              batch_size: int = 32, rejects_path: str | None = None,
+                              max_reject_share: float = 1.0) -> DataFrame:
+    """Embed only images without a usable stored embedding; append them and this run's rejects.
 
-    Returns the appended rows (origin, label, split, extracted_at, n_values).
+    What a resumed run still has to do may be mostly images that fail, so by default no share
+    of rejects stops it. Returns the appended rows (origin, label, split, extracted_at, n_values).
     """
     backbone = backbone or INF.PooledProjectionBackbone()
     existing = spark.read.schema(schemas.FEATURES).parquet(features_path)
-    done = existing.where(FT.is_usable()).select(F.col("origin").alias("_origin")).distinct()
-    todo = distinct_images(images).join(done, F.col("image")["origin"] == F.col("_origin"), "left_anti")
-    staged = embed_and_stage(todo, backbone, work_path(spark, "resume-staging"), batch_size)
+    done = existing.where(FT.is_usable()).select("origin").distinct()
+    staged = embed_and_stage(images, backbone, work_path(spark, "resume-staging"), batch_size, done)
+    write_rejects(staged, rejects_path or f"{features_path}_rejects", max_reject_share, mode="append")
     new = staged.where(F.col("embedding").isNotNull()).select(*[f.name for f in schemas.FEATURES.fields])
     write_parquet(new, features_path, partition_by=("split",), mode="append")
     return new.select("origin", "label", "split", "extracted_at", FT.n_values().alias("n_values"))

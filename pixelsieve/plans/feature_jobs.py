@@ -88,13 +88,13 @@ UPSERT_CUTOFF = dt.datetime(2026, 2, 8, tzinfo=dt.timezone.utc)
 
 
 def upsert_features(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
-    """Merge the feature table into a keyed store in two batches, each merged twice."""
+    """Merge the feature table into a keyed store in two batches."""
     rows = _features(spark, base_dir)
     cutoff = F.lit(UPSERT_CUTOFF)
     batches = [rows.where(F.col("extracted_at") < cutoff), rows.where(F.col("extracted_at") >= cutoff)]
     order = [F.col("extracted_at").desc(), F.col("embedding").isNotNull().desc()]
     store = upsert_in_batches(spark, store_path or work_path(spark, "feature-store"), batches,
-                              key="origin", order=order, repeat=2, compact_after=1)
+                              key="origin", order=order)
     return store.select("origin", "extracted_at", "label", "split", FT.n_values().alias("n_values"))
 
 

@@ -63,13 +63,13 @@ MERGE_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def merge_new_uploads(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
-    """Merge landed files into the packed table by path in two batches, each merged twice."""
-    files = FS.pack_files(read_table(spark, base_dir, "image_files")).drop("folder", "file_name")
+    """Merge landed files into the packed table by path in two batches; a later upload replaces an earlier one."""
+    files = FS.packed_columns(read_table(spark, base_dir, "image_files")).drop("folder", "file_name")
     cutoff = F.lit(MERGE_CUTOFF)
     batches = [files.where(F.col("modification_time") < cutoff),
                files.where(F.col("modification_time") >= cutoff)]
     store = upsert_in_batches(spark, store_path or work_path(spark, "packed-store"), batches, key="path",
-                              order=[F.col("modification_time").desc(), F.col("sha256")], repeat=2)
+                              order=[F.col("modification_time").desc(), F.col("sha256")])
     return store.select("path", "length", "modification_time", "sha256")
 
 

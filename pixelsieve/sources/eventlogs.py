@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 from pixelsieve.functions.paths import decode_uri, strip_file_scheme
 from pixelsieve.session import ship_package
 
-COMPRESSED = r"\.(zstd|zst)$"
+COMPRESSED = r"\.(zstd|zst)(\.inprogress)?$"
+#: Codecs whose logs Spark writes but this reader does not decode.
+UNREAD_CODECS = (".lz4", ".lzf", ".snappy")
 ROLLING_DIR = "eventlog_v2_"
 FILE_LINES = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_in_file", T.LongType()),
                            T.StructField("line", T.StringType())])
@@ -49,6 +51,16 @@ def _plain_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         "file_path", (F.col("_offset") + F.col("_k")).cast("long").alias("line_in_file"), "line")
 
 
+def _until_cut(text):
+    """The lines of a decompressed log, up to where an unfinished one breaks off."""
+    import zstandard
+
+    try:
+        yield from text
+    except (zstandard.ZstdError, EOFError):
+        return
+
+
 def _decompress_lines(batches, rows_per_batch: int = 4096):
     import zstandard
 
@@ -58,7 +70,7 @@ def _decompress_lines(batches, rows_per_batch: int = 4096):
             reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
             text = io.TextIOWrapper(reader, encoding="utf-8", errors="replace", newline="\n")
             numbers, lines = [], []
-            for k, line in enumerate(text, start=1):
+            for k, line in enumerate(_until_cut(text), start=1):
                 numbers.append(k)
                 lines.append(line.rstrip("\n"))
                 if len(lines) == rows_per_batch:
@@ -93,6 +105,9 @@ def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
         F.col("path").rlike(COMPRESSED).alias("compressed")).where(~F.col("status_file"))
     # The listing is metadata (one row per log file), so it is read on the driver like a file index.
     chosen = files.collect()
+    unread = [r.path for r in chosen if r.path.removesuffix(".inprogress").endswith(UNREAD_CODECS)]
+    if unread:
+        raise ValueError(f"event logs in a codec that is not supported: {unread[:5]}; Spark's default, zstd, is")
     plain = [r.path for r in chosen if not r.compressed]
     packed = [r.path for r in chosen if r.compressed]
     parts = []

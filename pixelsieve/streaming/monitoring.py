@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelsieve.schemas import SCORES
-from pixelsieve.streaming.sinks import batch_folder, per_batch_writer, prefer_rocksdb_state, read_latest_batch, \
-    write_batch
+from pixelsieve.streaming.sinks import per_batch_writer, prefer_rocksdb_state, read_latest_batch
 
 SCORE_KEY = ["run_id", "model", "origin"]
-HOUR_MICROS = 3_600_000_000
+#: A row is late when it was scored this long before its run's newest row.
+LATE_MICROS = 2 * 3_600_000_000
 
 
-def score_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def score_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1_000_000) -> DataFrame:
     rows = (spark.readStream.schema(SCORES).option("maxFilesPerTrigger", max_files_per_trigger)
             .option("maxFileAge", "36500d").option("recursiveFileLookup", "true").parquet(landing_path))
     return rows.dropDuplicates(SCORE_KEY)
@@ -40,7 +40,7 @@ def hourly_fake_rate(scores: DataFrame) -> DataFrame:
 
 
 def start_fake_rate_windows(spark: SparkSession, landing_path: str, result_path: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                            max_files_per_trigger: int = 1_000_000, available_now: bool = True) -> StreamingQuery:
     """Hourly windows in complete mode; each batch rewrites the (small) window table."""
     prefer_rocksdb_state(spark)
     windows = hourly_fake_rate(score_stream(spark, landing_path, max_files_per_trigger))
@@ -58,106 +58,44 @@ def read_fake_rate_windows(spark: SparkSession, result_path: str) -> DataFrame:
 GROUP = ["run_id", "model"]
 
 
-def _read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The table a micro-batch wrote, or an empty one before the first batch."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(path, batch_id))
-
-
-def _has_version(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        spark.read.parquet(batch_folder(path, batch_id)).schema
-        return True
-    except Exception:
-        return False
-
-
-GROUPS_SCHEMA = ("run_id string, model string, n_rows long, first_us long, last_us long, n_late long, "
-                 "n_labelled long, n_correct long")
-PENDING_SCHEMA = "run_id string, model string, ts_us long"
-
+def progress_counts(batch: DataFrame) -> DataFrame:
+    """A micro-batch's rows per run, model and time, with the labelled and the correct ones."""
+    known = F.col("label").isin(0, 1)
+    return batch.groupBy(*GROUP, "scored_at").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(known, 1)).alias("n_labelled"),
+        F.count(F.when(known & (F.col("prediction") == F.col("label")), 1)).alias("n_correct"))
 
-def advance_progress(previous_groups: DataFrame, previous_pending: DataFrame,
-                     batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold one micro-batch of (run_id, model, label, prediction, ts_us) into the running progress.
 
-    Returns the new per-group counters and the rows not yet late. A row is
-    late once it is more than an hour below its group's newest time; that
-    time only grows, so late rows are counted and dropped. The pending rows
-    stay a distributed table; they meet the per-group times through a join
-    with the (small) group table, which adaptive execution broadcasts when
-    its measured size allows.
-    """
-    known = F.col("label").isin(0, 1)
-    fresh = batch.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("b_rows"), F.min("ts_us").alias("b_first"), F.max("ts_us").alias("b_last"),
-        F.count(F.when(known, 1)).alias("b_labelled"),
-        F.count(F.when(known & (F.col("prediction") == F.col("label")), 1)).alias("b_correct"))
-    merged = previous_groups.join(fresh, GROUP, "full")
-
-    def total(a, b):
-        return (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))).cast("long")
-
-    counters = merged.select(
-        *GROUP, total("n_rows", "b_rows").alias("n_rows"),
-        F.least("first_us", "b_first").alias("first_us"), F.greatest("last_us", "b_last").alias("last_us"),
-        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
-        total("n_labelled", "b_labelled").alias("n_labelled"), total("n_correct", "b_correct").alias("n_correct"))
-    rows = previous_pending.unionByName(batch.select(*GROUP, "ts_us"))
-    placed = rows.join(counters.select(*GROUP, "last_us"), GROUP).withColumn(
-        "late", F.col("ts_us") < F.col("last_us") - F.lit(HOUR_MICROS))
-    newly_late = placed.where("late").groupBy(*GROUP).agg(F.count(F.lit(1)).alias("now_late"))
-    groups = counters.join(newly_late, GROUP, "left").select(
-        *GROUP, "n_rows", "first_us", "last_us",
-        (F.col("n_late") + F.coalesce("now_late", F.lit(0))).alias("n_late"), "n_labelled", "n_correct")
-    pending = placed.where(~F.col("late")).select(*GROUP, "ts_us")
-    return groups, pending
-
-
-def progress_report(groups: DataFrame) -> DataFrame:
-    return groups.select(
-        *GROUP, "n_rows", F.timestamp_micros("first_us").alias("first_scored"),
-        F.timestamp_micros("last_us").alias("last_scored"), "n_late",
-        F.try_divide(F.col("n_correct").cast("double"), F.col("n_labelled").cast("double")).alias("accuracy"))
+def progress_report(counts: DataFrame) -> DataFrame:
+    """The running progress of each run and model from the counts of all micro-batches."""
+    total = counts.groupBy(*GROUP).agg(
+        F.sum("n_rows").alias("n_rows"), F.min("scored_at").alias("first_scored"), F.max("scored_at").alias("last_scored"),
+        F.try_divide(F.sum("n_correct").cast("double"), F.sum("n_labelled").cast("double")).alias("accuracy"))
+    late = counts.join(total.select(*GROUP, "last_scored"), GROUP).where(
+        F.unix_micros("scored_at") < F.unix_micros("last_scored") - LATE_MICROS).groupBy(*GROUP).agg(F.sum("n_rows").alias("late"))
+    return total.join(late, GROUP, "left").select(
+        *GROUP, "n_rows", "first_scored", "last_scored", F.coalesce("late", F.lit(0)).cast("long").alias("n_late"), "accuracy")
 
 
 def start_run_progress(spark: SparkSession, landing_path: str, result_path: str, checkpoint: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Per (run_id, model) progress, folded in micro-batch by micro-batch.
+                       max_files_per_trigger: int = 1_000_000, available_now: bool = True) -> StreamingQuery:
+    """Per (run_id, model) progress.
 
-    Each batch reads the previous batch's counters and pending rows and
-    writes its own version, so a replayed batch recomputes the same version
-    and the result is exact however late a row arrives.
+    Each micro-batch appends its own counts, so it costs its own size, and a replayed
+    batch replaces them. Which rows are late depends on rows still to come, so readers
+    work that out.
     """
     prefer_rocksdb_state(spark)
-    rows = score_stream(spark, landing_path, max_files_per_trigger).select(
-        *GROUP, "label", "prediction", F.unix_micros("scored_at").alias("ts_us"))
-    groups_path, pending_path = f"{result_path}/groups", f"{result_path}/pending"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = batch_id - 1
-        while previous >= 0 and not _has_version(session, groups_path, previous):
-            previous -= 1
-        batch = batch.persist()
-        try:
-            groups, pending = advance_progress(_read_version(session, groups_path, previous, GROUPS_SCHEMA),
-                                               _read_version(session, pending_path, previous, PENDING_SCHEMA),
-                                               batch)
-            write_batch(pending, pending_path, batch_id)
-            write_batch(groups, groups_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = (score_stream(spark, landing_path, max_files_per_trigger).writeStream
+              .foreachBatch(per_batch_writer(lambda b: {result_path: progress_counts(b)}))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_run_progress(spark: SparkSession, result_path: str) -> DataFrame:
     """The running progress of each run and model after the newest micro-batch."""
-    return progress_report(read_latest_batch(spark, f"{result_path}/groups"))
+    return progress_report(spark.read.parquet(result_path))
 
 
 # Reference SQL (DuckDB) of the monitors' final results over the whole table.
@@ -176,7 +114,7 @@ STREAM_RUN_PROGRESS_SQL = """
 WITH s AS (SELECT DISTINCT ON (run_id, model, origin) *,
                   max(scored_at) OVER (PARTITION BY run_id, model) AS last_ts FROM image_scores)
 SELECT run_id, model, count(*) AS n_rows, min(scored_at) AS first_scored, max(scored_at) AS last_scored,
-  count(*) FILTER (WHERE scored_at < last_ts - INTERVAL 1 HOUR) AS n_late,
+  count(*) FILTER (WHERE scored_at < last_ts - INTERVAL 2 HOUR) AS n_late,
   count(*) FILTER (WHERE label IN (0, 1) AND prediction = label)::DOUBLE
     / nullif(count(*) FILTER (WHERE label IN (0, 1)), 0) AS accuracy
 FROM s GROUP BY run_id, model

@@ -18,7 +18,7 @@ from pixelsieve.streaming.sinks import per_batch_writer
 
 
 def start_feature_scoring(spark: SparkSession, landing_path: str, model_path: str, predictions_path: str,
-                          rejects_path: str, checkpoint: str, max_files_per_trigger: int = 1,
+                          rejects_path: str, checkpoint: str, max_files_per_trigger: int = 1_000_000,
                           available_now: bool = True) -> StreamingQuery:
     model = load_forest(model_path)
     rows = (spark.readStream.schema(FEATURES).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -136,10 +136,9 @@ def test_identical_content_is_embedded_once(spark, tmp_path):
     distinct_buffers = len({bytes(r.image.data) for r in images.collect()
                             if r.image.data is not None and len(r.image.data) == 48})
     assert calls == distinct_buffers < 24
-    plain = FE.extract_features(spark, images, f"file://{tmp_path}/b", backbone=CountingModel(str(tmp_path)),
-                                share_identical_content=False)
+    plain = INF.batch_inference(images.dropDuplicates(), CountingModel(str(tmp_path)))
     a = {r.origin: r.embedding for r in shared.collect()}
-    b = {r.origin: r.embedding for r in plain.collect()}
+    b = {r.origin: r.output for r in plain.where("output is not null").collect()}
     assert a == b and len(a) == 24
 
 

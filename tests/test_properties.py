@@ -71,11 +71,11 @@ def test_hash_unit(spark, keys, seed):
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(0, 1), st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.5, 0.75, 0.9, 1.0])),
                 min_size=2, max_size=80), st.integers(1, 9))
-def test_auc_across_slices(spark, pairs, partitions):
+def test_auc_across_slices(spark, pairs, slices):
     rows = [("r", "m", f"/o/{i}", "test", a, 0.0, [1 - p, p], None) for i, (a, p) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "run_id string, model string, origin string, split string, label int, "
                                      "prediction double, probability array<double>, scored_at timestamp")
-    got = E.roc_auc(E.scored_set(df), partitions=partitions).first()
+    got = E.roc_auc(E.scored_set(df), slices=slices).first()
     pos = [p for a, p in pairs if a == 1]
     neg = [p for a, p in pairs if a == 0]
     assert (got.n_fake, got.n_real) == (len(pos), len(neg))

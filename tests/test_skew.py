@@ -26,10 +26,8 @@ def _scores(spark, n=30_000):
 def test_hot_run_spans_many_slices_and_auc_is_exact(spark):
     scored = E.scored_set(_scores(spark))
     hot = scored.where(F.col("run_id") == "run-hot")
-    slices = (hot.select("run_id", "model", "p_fake").repartitionByRange(16, "run_id", "model", "p_fake")
-              .select(F.spark_partition_id().alias("slice")).distinct().count())
-    assert slices > 1
-    got = {r.run_id: r.auc for r in E.roc_auc(scored, partitions=16).collect()}
+    assert hot.select(F.floor(F.col("p_fake") * 16)).distinct().count() > 1
+    got = {r.run_id: r.auc for r in E.roc_auc(scored, slices=16).collect()}
     rows = hot.select("label", "p_fake").collect()
     pos = sorted(r.p_fake for r in rows if r.label == 1)
     neg = sorted(r.p_fake for r in rows if r.label == 0)

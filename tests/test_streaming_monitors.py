@@ -51,7 +51,7 @@ def test_monitors_survive_restart_and_count_late_rows(spark, tmp_path):
     a = progress["run-a"]
     last = max(r[7] for r in rows if r[0] == "run-a")
     assert a.n_rows == 13
-    assert a.n_late == sum(1 for r in rows if r[0] == "run-a" and r[7] < last - dt.timedelta(hours=1))
+    assert a.n_late == sum(1 for r in rows if r[0] == "run-a" and r[7] < last - dt.timedelta(hours=2))
     known = [r for r in rows if r[0] == "run-a" and r[4] in (0, 1)]
     assert abs(a.accuracy - sum(r[5] == r[4] for r in known) / len(known)) < 1e-12
     assert progress["run-b"].n_rows == 1 and progress["run-b"].n_late == 0
