@@ -199,12 +199,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
 
     links = write_links(signed.where(f"node <> lead.node and {_can_be_alike('', 'lead.', percent)}")
                         .select(F.col("node").alias("x"), F.col("lead.node").alias("y")), "led")
-    apart = signed.where("node <> lead.node").join(grouped(links), "node").withColumns(
-        {"low": F.min("component").over(alike), "high": F.max("component").over(alike)}).where("low < high") \
-        .select("signature", "node", "size", "most", "component")
+    # nodes that share a signature share its lead; matching by leads meets each pair once instead of once a signature
+    apart = signed.where("node <> lead.node").groupBy(F.col("lead.node").alias("lead"), "node").agg(
+        F.max("size").alias("size"), F.max("most").alias("most")).join(grouped(links), "node")
     links = links.union(write_links(
         apart.alias("p").join(apart.alias("q"), F.expr(
-            f"p.signature = q.signature and p.component < q.component and {_can_be_alike('p.', 'q.', percent)}"))
+            f"p.lead = q.lead and p.component < q.component and {_can_be_alike('p.', 'q.', percent)}"))
         .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")), "apart"))
     return nodes.join(grouped(links), "node", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
