@@ -287,3 +287,21 @@ def scoring_coverage(scored: DataFrame, features: DataFrame) -> DataFrame:
         "run_id", "model", "scored_test", "covered", "featured_test",
         F.try_divide(F.col("covered").cast("double"), F.col("featured_test").cast("double")).alias("coverage"),
         "unknown_origins")
+
+
+def file_outcomes(listing: DataFrame, ingested: DataFrame) -> DataFrame:
+    """What became of each listed file (path, length): ingested, undecodable, hidden, empty or lost."""
+    files = listing.select("path", "length").dropDuplicates(["path"])
+    rows = ingested.groupBy(F.col("origin").alias("path")).agg(F.max(F.col("height") >= 0).alias("decoded"))
+    outcome = (F.when(F.col("decoded"), "ingested").when(~F.col("decoded"), "undecodable")
+               .when(F.startswith(file_name("path"), F.lit("_")), "hidden")
+               .when(F.col("length") == 0, "empty").otherwise("lost"))
+    return files.join(rows, "path", "left").select(
+        "path", split_from_path("path").alias("split"), "length", outcome.alias("outcome"))
+
+
+def outcome_shares(outcomes: DataFrame) -> DataFrame:
+    """Files and bytes per split and outcome, with the outcome's share of the split's files."""
+    counts = outcomes.groupBy("split", "outcome").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("n_bytes"))
+    return counts.withColumn("share", F.col("n_files") / F.sum("n_files").over(Window.partitionBy("split")))

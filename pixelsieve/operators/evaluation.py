@@ -423,3 +423,48 @@ def model_agreement(scored: DataFrame) -> DataFrame:
         F.try_divide(F.col("agree_correct").cast("double"), F.col("n_agree").cast("double"))
         .alias("accuracy_when_agree"),
         (F.col("n_both") - F.col("n_agree")).alias("n_disagree"), "a_right_when_disagree", "b_right_when_disagree")
+
+
+def batch_folder(path) -> F.Column:
+    """The upload path up to its first folder named ``batch-...``; empty if it has none."""
+    return F.regexp_extract(path, r"(?s)^((?:.*?/)??batch-[^/]*)/", 1)
+
+
+def per_batch_quality(scored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Held-out accuracy of the images that each upload batch delivered, per model over all runs.
+
+    ``uploads`` maps each ``upload_path`` to the ``origin`` it was filed under. Scores are
+    reduced to one row per image and model before they meet the batches.
+    """
+    delivered = uploads.select(batch_folder("upload_path").alias("batch_folder"), "origin") \
+        .where("batch_folder <> '' and origin is not null").distinct()
+    per_image = scored.groupBy("origin", "model").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("right"))
+    return delivered.join(per_image, "origin").groupBy("batch_folder", "model").agg(
+        F.count(F.lit(1)).alias("n_images"), F.sum("n").alias("n_scores"),
+        (F.sum("right") / F.sum("n")).alias("accuracy"))
+
+
+def leaked_origins(images: DataFrame) -> DataFrame:
+    """Origins with a picture whose pixels and shape also occur under a ``/train/`` origin.
+
+    Buffers are hashed before any shuffle, and repeats are dropped before the join.
+    """
+    i = F.col("image")
+    shape = F.to_json(F.struct(i["height"], i["width"], i["nChannels"]))
+    pictures = images.where(F.octet_length(i["data"]) > 0).select(
+        i["origin"].alias("origin"), F.concat(F.sha2(i["data"], 256), shape).alias("content")).distinct()
+    trained = pictures.where(F.contains("origin", F.lit("/train/"))).select("content").distinct()
+    return pictures.join(trained, "content", "left_semi").select("origin").distinct()
+
+
+def leakage_adjusted_quality(scored: DataFrame, images: DataFrame) -> DataFrame:
+    """Held-out accuracy per run and model with and without images whose pixels occur in training."""
+    rows = scored.select(*GROUP, "origin", (F.col("prediction") == F.col("label")).alias("right")) \
+        .join(leaked_origins(images).withColumn("leaked", F.lit(True)), "origin", "left")
+    clean = F.col("leaked").isNull()
+    cells = rows.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("leaked").alias("n_leaked"),
+        F.avg(F.col("right").cast("double")).alias("accuracy"),
+        F.avg(F.when(clean, F.col("right").cast("double"))).alias("clean_accuracy"))
+    return cells.withColumn("inflation", F.col("accuracy") - F.col("clean_accuracy"))

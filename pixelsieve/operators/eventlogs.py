@@ -161,3 +161,54 @@ def executor_load(lines: DataFrame) -> DataFrame:
         "log_path", "executor_id", F.col("cores").cast("int").alias("cores"),
         F.coalesce("n_tasks", F.lit(0)).cast("long").alias("n_tasks"), busy.alias("busy_ms"),
         F.try_divide(busy.cast("double"), total.cast("double")).alias("share"))
+
+
+def running_counts(changes: DataFrame, keys: list[str], slice_ms: int = 3_600_000) -> DataFrame:
+    """How many intervals of each group run from each ``at`` on, and ``until`` when that holds.
+
+    ``changes`` holds ``at`` (milliseconds) and ``change`` (1 at a start, -1 at an end).
+    A group is worked on in slices of time, each with the number already running when it
+    begins, so no task holds a whole busy log.
+    """
+    per_time = changes.groupBy(*keys, "at").agg(F.sum("change").alias("change")) \
+        .withColumn("slice", F.floor(F.col("at") / slice_ms))
+    in_order = Window.partitionBy(*keys).orderBy("slice")
+    slices = per_time.groupBy(*keys, "slice").agg(F.sum("change").alias("total"), F.min("at").alias("begins")) \
+        .select(*keys, "slice", (F.sum("total").over(in_order) - F.col("total")).alias("before"),
+                F.lead("begins").over(in_order).alias("next_begins"))
+    within = Window.partitionBy(*keys, "slice").orderBy("at")
+    return per_time.join(slices, [*keys, "slice"]).select(
+        *keys, "at", "change", (F.col("before") + F.sum("change").over(within)).alias("n"),
+        F.coalesce(F.lead("at").over(within), F.col("next_begins")).alias("until"))
+
+
+def starts_and_ends(intervals: DataFrame, keys: list[str]) -> DataFrame:
+    """Two changes for each interval from ``launched`` up to ``finished``."""
+    return intervals.select(*keys, F.inline(F.array(
+        F.struct(F.col("launched").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("finished").alias("at"), F.lit(-1).alias("change")))))
+
+
+def task_concurrency(lines: DataFrame) -> DataFrame:
+    """Per log: the most tasks and executors at work at one instant, and the time with one and with two tasks or more."""
+    tasks = parse_events(lines).where(F.col("kind") == TASK_END).select(
+        "log_path", field("$['Task Info']['Executor ID']", "string").alias("executor_id"),
+        field("$['Task Info']['Launch Time']", "long").alias("launched"),
+        field("$['Task Info']['Finish Time']", "long").alias("finished"))
+    ran = tasks.where("finished > launched")
+    lasted = F.col("until") - F.col("at")
+    busy = running_counts(starts_and_ends(ran, ["log_path"]), ["log_path"]).groupBy("log_path").agg(
+        F.max("n").alias("peak_tasks"), F.sum(F.when(F.col("n") >= 1, lasted)).alias("busy_ms"),
+        F.sum(F.when(F.col("n") >= 2, lasted)).alias("parallel_ms"))
+    on_executor = ["log_path", "executor_id"]
+    turns = running_counts(starts_and_ends(ran.where("executor_id is not null"), on_executor), on_executor).select(
+        "log_path", "at", ((F.col("n") > 0).cast("int") - (F.col("n") > F.col("change")).cast("int")).alias("change"))
+    executors = running_counts(turns, ["log_path"]).groupBy("log_path").agg(F.max("n").alias("peak_executors"))
+    counts = tasks.groupBy("log_path").agg(F.count(F.lit(1)).alias("n_tasks"))
+    found = lines.select("log_path").distinct()
+    for part in (counts, busy, executors):
+        found = found.join(part, "log_path", "left")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c)
+               for c in ("n_tasks", "peak_tasks", "peak_executors", "busy_ms", "parallel_ms")]
+    return found.select("log_path", *numbers).withColumn(
+        "parallel_share", F.try_divide(F.col("parallel_ms").cast("double"), F.col("busy_ms").cast("double")))

@@ -43,6 +43,11 @@ def unfinished_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return EL.unfinished_logs(_lines(spark, base_dir))
 
 
+def task_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tasks and executors of each application worked at the same time, and for how long."""
+    return EL.task_concurrency(_lines(spark, base_dir))
+
+
 def executor_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tasks, busy time and share of busy time per application and executor."""
     return EL.executor_load(_lines(spark, base_dir))
@@ -159,3 +164,19 @@ SELECT log_path, executor_id, cores, n_tasks, busy_ms,
   busy_ms::DOUBLE / nullif(sum(busy_ms) OVER (PARTITION BY log_path), 0) AS share
 FROM b
 """
+
+TASK_CONCURRENCY_SQL = f"""
+WITH t AS ({_TASKS}),
+r AS (SELECT * FROM t WHERE finish_ms > launch_ms),
+i AS (SELECT log_path, moment, lead(moment) OVER (PARTITION BY log_path ORDER BY moment) - moment AS ms
+      FROM (SELECT log_path, launch_ms AS moment FROM r UNION SELECT log_path, finish_ms FROM r)),
+c AS (SELECT i.log_path, i.moment, ms, count(*) AS n, count(DISTINCT executor_id) AS e
+      FROM i JOIN r ON i.log_path = r.log_path AND r.launch_ms <= i.moment AND i.moment < r.finish_ms GROUP BY ALL),
+p AS (SELECT log_path, max(n) AS peak_tasks, max(e) AS peak_executors, sum(ms) AS busy_ms,
+             sum(ms) FILTER (WHERE n >= 2) AS parallel_ms FROM c GROUP BY ALL)
+SELECT log_path, coalesce(n_tasks, 0) AS n_tasks, coalesce(peak_tasks, 0) AS peak_tasks,
+  coalesce(peak_executors, 0) AS peak_executors, coalesce(busy_ms, 0)::BIGINT AS busy_ms,
+  coalesce(parallel_ms, 0)::BIGINT AS parallel_ms, coalesce(parallel_ms, 0)::DOUBLE / busy_ms AS parallel_share
+FROM (SELECT DISTINCT log_path FROM run_log_lines)
+LEFT JOIN (SELECT log_path, count(*) AS n_tasks FROM t GROUP BY ALL) USING (log_path) LEFT JOIN p USING (log_path)
+"""

@@ -147,6 +147,16 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.model_agreement(_heldout(spark, base_dir))
 
 
+def per_batch_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of each upload batch's images, to find bad upload batches."""
+    return E.per_batch_quality(_heldout(spark, base_dir), read_table(spark, base_dir, "image_uploads"))
+
+
+def leakage_adjusted_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy with and without test images whose pixels also occur in training."""
+    return E.leakage_adjusted_quality(_heldout(spark, base_dir), read_table(spark, base_dir, "scanned_images"))
+
+
 def metrics_readback(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the per-run metrics table and return it as read back by its reader."""
     known = E.scored_set(_scores(spark, base_dir), split=None, known_labels=True)
@@ -436,3 +446,25 @@ SELECT run_id, model_a, model_b, n_both, n_agree / n_both AS agreement, correct_
   n_both - n_agree AS n_disagree, a_right_when_disagree, b_right_when_disagree
 FROM g
 """
+
+PER_BATCH_QUALITY_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT origin, regexp_extract(upload_path, '(?s)^((?:.*?/)??batch-[^/]*)/', 1) AS batch_folder
+  FROM image_uploads WHERE origin IS NOT NULL)
+SELECT batch_folder, model, count(DISTINCT origin) AS n_images, count(*) AS n_scores,
+  avg((prediction = label)::INTEGER) AS accuracy
+FROM u JOIN ({HELDOUT_SQL}) USING (origin) WHERE batch_folder <> '' GROUP BY ALL
+"""
+
+LEAKAGE_ADJUSTED_QUALITY_SQL = f"""
+WITH i AS (SELECT image.origin AS origin, image.data AS data, image.height AS h, image.width AS w, image.nChannels AS c
+           FROM scanned_images WHERE octet_length(image.data) > 0),
+l AS (SELECT DISTINCT a.origin FROM i a JOIN (SELECT DISTINCT data, h, w, c FROM i WHERE contains(origin, '/train/')) b
+      ON a.data = b.data AND a.h IS NOT DISTINCT FROM b.h AND a.w IS NOT DISTINCT FROM b.w AND a.c IS NOT DISTINCT FROM b.c),
+s AS (SELECT run_id, model, (prediction = label)::INTEGER AS correct,
+             origin IN (SELECT origin FROM l WHERE origin IS NOT NULL) AS leaked FROM ({HELDOUT_SQL}))
+SELECT run_id, model, count(*) AS n_test, count(*) FILTER (WHERE leaked) AS n_leaked, avg(correct) AS accuracy,
+  avg(correct) FILTER (WHERE NOT leaked) AS clean_accuracy,
+  avg(correct) - avg(correct) FILTER (WHERE NOT leaked) AS inflation
+FROM s GROUP BY ALL
+"""

@@ -84,6 +84,13 @@ PREDICTIONS = T.StructType([
     T.StructField("p_fake", T.DoubleType()),
 ])
 
+HELD_OUT_SCORES = T.StructType([
+    T.StructField("origin", T.StringType()),
+    T.StructField("label", T.IntegerType()),
+    T.StructField("prediction", T.DoubleType()),
+    T.StructField("probability", T.ArrayType(T.DoubleType())),
+])
+
 TABLE_SCHEMAS = {
     "image_files": IMAGE_FILES,
     "scanned_images": SCANNED_IMAGES,

@@ -88,11 +88,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def makedirs(uri: str) -> None:
-    if "://" not in uri or uri.startswith("file:"):
-        os.makedirs(local_path(uri), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

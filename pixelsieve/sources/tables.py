@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,25 +16,45 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read one stage table, with its declared schema when it has one.
+class SchemaMismatch(ValueError):
+    """A stored table lacks a declared column or holds it in another type."""
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema that the table's files carry; None for a table without any file."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
 
-    A declared schema skips footer inference and lets the scan prune columns
-    the query never touches (for example file bytes or embeddings).
+def schema_faults(stored: T.StructType, declared: T.StructType) -> list[str]:
+    """Declared columns that ``stored`` lacks or holds in another type, in words."""
+    found = {f.name: f.dataType.simpleString() for f in stored.fields}
+    return [f"{f.name} is {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+            for f in declared.fields if found.get(f.name) != f.dataType.simpleString()]
+
+
+def read_stage(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """Read a stage's output with its declared schema, after checking that the files hold it.
+
+    Without the check, a missing column would read as NULL.
     """
-    declared = schema if schema is not None else TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if declared is not None:
-        reader = reader.schema(declared)
-    return reader.parquet(table_path(base_dir, name))
+    stored = stored_schema(spark, path)
+    faults = schema_faults(stored, declared) if stored is not None else []
+    if faults:
+        raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
+    return spark.read.schema(declared).parquet(path)
 
 
-def stage_scan(spark: SparkSession, path: str,
+def read_table(spark: SparkSession, base_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read any stage output (ingested, feature or prediction table)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    """Read one stage table, checked against its declared schema when it has one."""
+    declared = schema if schema is not None else TABLE_SCHEMAS.get(name)
+    path = table_path(base_dir, name)
+    return spark.read.parquet(path) if declared is None else read_stage(spark, path, declared)
 
 
 @contextmanager
@@ -52,4 +73,4 @@ def cached_table(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
 
 def read_metrics(spark: SparkSession, path: str, per_run: bool = False) -> DataFrame:
     """Read a stored metrics table in full with its declared schema."""
-    return spark.read.schema(RUN_METRICS if per_run else METRICS).parquet(path)
+    return read_stage(spark, path, RUN_METRICS if per_run else METRICS)

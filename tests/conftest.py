@@ -12,7 +12,7 @@ import pytest
 
 from pixelsieve.session import build_session
 
-TABLES = ("image_files", "scanned_images", "image_features", "image_scores", "run_log_lines")
+TABLES = ("image_files", "scanned_images", "image_features", "image_scores", "run_log_lines", "image_uploads")
 
 
 def data_root() -> str:

@@ -32,6 +32,8 @@ CASES = [
     (R.calibration_table, R.CALIBRATION_TABLE_SQL),
     (R.drift_alerts, R.DRIFT_ALERTS_SQL),
     (R.model_agreement, R.MODEL_AGREEMENT_SQL),
+    (R.per_batch_quality, R.PER_BATCH_QUALITY_SQL),
+    (R.leakage_adjusted_quality, R.LEAKAGE_ADJUSTED_QUALITY_SQL),
 ]
 
 
