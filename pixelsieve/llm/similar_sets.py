@@ -8,6 +8,8 @@ those prefixes:
 * A rare shingle is a signature by itself.
 * Frequent shingles fall into classes, and only pairs of one class are signatures. The
   prefix grows to make up for it: each class may hide one shared shingle.
+* A small set can run out of shingles before that. Two such sets meet by the first
+  shingles that they share, as many as any two different sets must share to be alike.
 
 How frequent a shingle is comes from a count sketch of fixed size over all documents.
 Its errors change the order, and so the speed, but never the result.
@@ -111,6 +113,12 @@ def signatures(found: np.ndarray, levels: np.ndarray, percent: int) -> tuple[lis
         both = np.array(pairs, dtype=np.uint64)
         singles += mix(both[:, 0] + mix(both[:, 1])).view(np.int64).tolist()
         bounds += [n - rare] * len(pairs)
+    if need > 0:
+        least = -(-percent // max(1, 100 - percent))
+        mixed = mix(found[order[:missing + least]])
+        for places in combinations(range(len(mixed)), least):
+            singles.append(int(mixed[list(places)].sum(dtype=np.uint64).view(np.int64)))
+            bounds.append(n - (places[-1] + 1 - least))
     return singles, bounds
 
 

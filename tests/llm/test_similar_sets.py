@@ -66,6 +66,23 @@ def test_signatures_meet_whatever_the_levels():
         assert any(min(a[s], b[s]) * 190 >= 90 * (len(one) + len(other)) for s in a.keys() & b.keys())
 
 
+def test_small_sets_of_frequent_shingles_meet():
+    """Alike sets of any size share a signature where both can still share enough, down to a single shingle."""
+    rng = np.random.default_rng(7)
+    for percent in (50, 67, 80, 90):
+        for _ in range(1500):
+            n = int(rng.integers(1, 20))
+            one = np.unique(rng.integers(0, 1 << 62, n).astype(np.uint64))
+            extra = rng.integers(0, 1 << 62, int(rng.integers(0, n // 2 + 2))).astype(np.uint64)
+            other = np.unique(np.concatenate((rng.permutation(one)[int(rng.integers(0, n // 2 + 1)):], extra)))
+            common = len(np.intersect1d(one, other))
+            if 100 * common < percent * (len(one) + len(other) - common) or np.array_equal(one, other):
+                continue
+            levels = rng.choice([0, 1, 3], similar_sets.SLOTS // 1024, p=[0.1, 0.6, 0.3]).astype(np.uint8)
+            a, b = (dict(zip(*similar_sets.signatures(x, levels, percent))) for x in (one, other))
+            assert any(min(a[s], b[s]) * (100 + percent) >= percent * (len(one) + len(other)) for s in a.keys() & b.keys())
+
+
 def test_odd_rows(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     text = "a b c d e f g"
