@@ -21,6 +21,11 @@ from pixelsieve.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` that only equal rows share, as ids can be null or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(*COLUMNS))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose language can be told; null and letterless texts go."""
     kept = languages_of_documents(docs).where("kept").select("doc_id")
@@ -28,9 +33,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies: five-word shingles, 80 % alike."""
-    kept = similar_groups(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """The document with the smallest id of each group of near copies: five-word shingles, 80 % alike.
+
+    Rows that repeat an id are documents of their own: near copies leave one row, other texts stay.
+    """
+    keyed = with_row_keys(docs)
+    groups = similar_groups(keyed, id_column="row_key").select("row_key", "component_id").distinct()
+    folder = work_path(spark, "firsts")
+    keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "row_key") \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "times")).alias("first")) \
+        .select("first.row_key", "first.times").write.parquet(f"{folder}/rows")
+    kept = keyed.join(spark.read.parquet(f"{folder}/rows"), "row_key")
+    return kept.where("times = 1").union(kept.where("times > 1").dropDuplicates(["row_key"])).select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
