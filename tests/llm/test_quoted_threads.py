@@ -35,5 +35,21 @@ def test_threads_round_trip(spark):
     assert (found[900].thread_id, found[901].text, found[None].thread_id, found[None].text) == (900, "", None, "x")
 
 
+def test_common_passages_do_not_join_threads(spark):
+    """Made-up threads that run at the same time, open with the same text and share a short answer."""
+    rows, truth = [], {}
+    for k in range(200):
+        first, at = ("Hello, I need help." if k % 3 else f"Question {k}"), 10 * k
+        turns = [first, f"Answer {k}", "Thanks!", f"Welcome {k}", "Thanks!\n\nBye"]
+        for i, text in enumerate(turns):
+            # later turns come after the next threads have begun
+            number = at + i if i < 2 else at + 35 + i
+            quotes = [quoted(turns[i - 1])] * (i > 0) + [quoted(quoted(turns[i - 2]))] * (i > 1)
+            rows.append((number, "\n\n".join([text, *quotes])))
+            truth[number] = at
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string").repartition(3)).collect()
+    assert {r.message_id: r.thread_id for r in found} == truth
+
+
 def test_empty_table(spark):
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).collect() == []
