@@ -27,9 +27,13 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told; null and letterless texts go."""
-    kept = languages_of_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Documents whose language can be told; null and letterless texts go.
+
+    Without a single declared language, all texts with letters stay. A null id is kept.
+    """
+    keyed = with_row_keys(docs)
+    kept = languages_of_documents(keyed.withColumn("doc_id", F.col("row_key"))).where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -62,13 +66,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Documents that contain no benchmark item."""
     items = read_table(spark, base_dir, "benchmark").select(
         "item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
-    return docs.join(benchmark_leaks(docs, items).select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    keyed = with_row_keys(docs)
+    return keyed.join(benchmark_leaks(keyed, items, id_column="row_key").select("row_key"), "row_key", "left_anti").select(COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document as often as the mix takes it; ``copy`` numbers the repeats from 1."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    keyed = with_row_keys(docs)
+    copies = mix_sources(keyed, id_column="row_key").groupBy("row_key").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return keyed.join(copies, "row_key").select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 STAGES = [

@@ -13,6 +13,17 @@ def test_near_copies_leave_one_row(spark):
     assert sorted(kept) == sorted([(1, one[:30]), (3, other[:30]), (3, third[:30]), (4, "a b c")])
 
 
+def test_null_ids_and_undeclared_languages(spark, tmp_path):
+    """Made-up documents without ids or languages pass all stages; a leak among them goes."""
+    rng = random.Random(4)
+    texts = [" ".join(str(rng.random()) + "abc" for _ in range(60)) for _ in range(6)]
+    rows = [(None if i < 4 else i, t, None, "s", len(t)) for i, t in enumerate([*texts, "12 34"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, texts[0][:600])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(r[0], r[1]) for r in rows[1:6]}
+
+
 def test_stages_keep_clean_documents(spark, tmp_path):
     """A made-up corpus: clean texts, copies, near copies, a leak, a shared passage, a repeated row and rows without text."""
     rng = random.Random(8)
