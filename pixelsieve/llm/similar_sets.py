@@ -16,8 +16,13 @@ Its errors change the order, and so the speed, but never the result.
 
 Documents with equal sets are one node. The nodes under a signature are first
 compared with the one that has the fewest rare shingles, so a group of thousands of
-copies needs as many comparisons as it has nodes. Nodes that are still apart are then
-compared with each other.
+copies needs as many comparisons as it has nodes. Nodes that are still apart from it are
+then compared with the others.
+
+Texts move only for pairs that can be alike. Each set has a parity sketch: a bit for each
+bucket of its hashes, set if the bucket holds an odd number of them. What two sets share
+cancels out, so the bits in which their sketches differ never outnumber the shingles in
+which the sets differ.
 """
 
 from __future__ import annotations
@@ -37,6 +42,7 @@ from pixelsieve.session import ship_package, work_path
 SLOTS = 1 << 21
 BLOCKS = 64
 CLASSES = 8
+COUNTED = ["id", "node", "size", "sketch", "block", "counts"]
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -56,25 +62,41 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield grams[:0]
 
 
+def parity_sketch(found: np.ndarray) -> bytes:
+    """A bit for each bucket, set if an odd number of hashes fall into it; about a bucket for each hash."""
+    buckets = 1 << max(6, len(found).bit_length())
+    odd = np.bincount((found & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """At least how many hashes are in only one of the two sets; the longer sketch is folded to the shorter."""
+    long, short = sorted((np.frombuffer(x, np.uint8) for x in (one, other)), key=len, reverse=True)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(long ^ short).sum())
+
+
 def _count_shingles(width: int):
     """One row for each document, then the task's count sketch in blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, dtype=np.uint32)
         for batch in batches:
-            nodes, sizes = [], []
+            nodes, sizes, sketches = [], [], []
             for found in shingle_sets(batch.column("text"), width):
                 np.add.at(counts, found & np.uint64(SLOTS - 1), 1)
                 nodes.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)))
                 sizes.append(len(found))
+                sketches.append(parity_sketch(found))
             n = len(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["id", "node", "size", "block", "counts"])
+                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], COUNTED)
         if counts.any():
             yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(BLOCKS, pa.int64()) for _ in range(3)), pa.array(range(BLOCKS), pa.int32()),
-                 pa.array([x.tobytes() for x in np.split(counts, BLOCKS)], pa.binary())],
-                ["id", "node", "size", "block", "counts"])
+                [*(pa.nulls(BLOCKS, pa.int64()) for _ in range(3)), pa.nulls(BLOCKS, pa.binary()),
+                 pa.array(range(BLOCKS), pa.int32()),
+                 pa.array([x.tobytes() for x in np.split(counts, BLOCKS)], pa.binary())], COUNTED)
     return run
 
 
@@ -139,6 +161,16 @@ def _sign(width: int, percent: int, levels):
     return run
 
 
+def _can_differ_so_little(percent: int):
+    """Keep the pairs whose sketches allow that their sets are alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = (batch.column(name).to_pylist() for name in ("sketch_a", "sketch_b", "size_a", "size_b"))
+            kept = [(100 + percent) * least_difference(x, y) <= (100 - percent) * (m + n) for x, y, m, n in zip(*both)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return run
+
+
 def _compare(width: int, percent: int):
     """Keep the pairs whose sets are alike; the two texts of a pair come together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +202,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     ship_package(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     folder = work_path(spark, "similar-sets")
-    texts.mapInArrow(_count_shingles(width), "id long, node long, size long, block int, counts binary") \
+    texts.mapInArrow(_count_shingles(width), "id long, node long, size long, sketch binary, block int, counts binary") \
         .write.option("compression", "zstd").parquet(f"{folder}/counted")
     counted = spark.read.parquet(f"{folder}/counted")
     nodes = counted.where("block is null").select("id", "node", "size")
@@ -192,12 +224,16 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     signed = spark.read.parquet(f"{folder}/signed")
     heads = nodes.where("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("head"))
 
+    sketches = counted.where("size > 0 and id is not null").select("id", "sketch", "size")
+
     def write_links(pairs: DataFrame, name: str) -> DataFrame:
         """Compare pairs of nodes by the texts of their heads; write and return the links between heads."""
-        by_id = texts.repartition("id")
-        named = pairs.distinct().join(heads.toDF("x", "a"), "x").join(heads.toDF("y", "b"), "y").select("a", "b")
-        named.join(by_id.toDF("a", "text_a"), "a").join(by_id.toDF("b", "text_b"), "b").mapInArrow(
-            _compare(width, percent), "a long, b long").write.parquet(f"{folder}/{name}")
+        pairs.distinct().join(heads.toDF("x", "a"), "x").join(heads.toDF("y", "b"), "y").select("a", "b") \
+            .join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b") \
+            .mapInArrow(_can_differ_so_little(percent), "a long, b long").write.parquet(f"{folder}/{name}-close")
+        by_id = texts.repartition("id")  # one exchange serves both sides of a pair
+        spark.read.parquet(f"{folder}/{name}-close").join(by_id.toDF("a", "text_a"), "a").join(by_id.toDF("b", "text_b"), "b") \
+            .mapInArrow(_compare(width, percent), "a long, b long").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def grouped(links: DataFrame) -> DataFrame:
@@ -207,12 +243,15 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
 
     links = write_links(signed.where(f"node <> lead.node and {_can_be_alike('', 'lead.', percent)}")
                         .select(F.col("node").alias("x"), F.col("lead.node").alias("y")), "led")
-    # nodes that share a signature share its lead; matching by leads meets each pair once instead of once a signature
-    apart = signed.where("node <> lead.node").groupBy(F.col("lead.node").alias("lead"), "node").agg(
-        F.max("size").alias("size"), F.max("most").alias("most")).join(grouped(links), "node")
+    # nodes that share a signature share its lead; those that the lead did not link meet the others under it
+    found = grouped(links)
+    under = signed.where("node <> lead.node").groupBy(F.col("lead.node").alias("lead"), "node").agg(
+        F.max("size").alias("size"), F.max("most").alias("most")).join(found, "node") \
+        .join(found.toDF("lead", "led"), "lead")
     links = links.union(write_links(
-        apart.alias("p").join(apart.alias("q"), F.expr(
-            f"p.lead = q.lead and p.component < q.component and {_can_be_alike('p.', 'q.', percent)}"))
+        under.where("component <> led").alias("p").join(under.alias("q"), F.expr(
+            f"p.lead = q.lead and p.component <> q.component and (q.component = q.led or p.component < q.component)"
+            f" and {_can_be_alike('p.', 'q.', percent)}"))
         .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")), "apart"))
     return nodes.join(grouped(links), "node", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),

@@ -83,6 +83,17 @@ def test_small_sets_of_frequent_shingles_meet():
             assert any(min(a[s], b[s]) * (100 + percent) >= percent * (len(one) + len(other)) for s in a.keys() & b.keys())
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(3)
+    for _ in range(500):
+        pool = np.unique(rng.integers(0, 1 << 62, int(rng.integers(1, 900))).astype(np.uint64))
+        one, other = (pool[rng.random(len(pool)) < share] for share in rng.choice([0.1, 0.5, 0.9, 1.0], 2))
+        least = similar_sets.least_difference(similar_sets.parity_sketch(one), similar_sets.parity_sketch(other))
+        assert least <= len(np.setxor1d(one, other))
+    apart = [np.arange(i, i + 300).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for i in (0, 300)]
+    assert similar_sets.least_difference(*map(similar_sets.parity_sketch, apart)) > 0.12 * 600
+
+
 def test_odd_rows(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     text = "a b c d e f g"
