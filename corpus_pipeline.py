@@ -7,7 +7,7 @@ executor costs a stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelsieve.llm.benchmark_leaks import benchmark_leaks
@@ -51,13 +51,23 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return kept.where("times = 1").union(kept.where("times > 1").dropDuplicates(["row_key"])).select(COLUMNS)
 
 
+#: Whole characters of several bytes (kept), or a byte that belongs to none; each byte is one character here.
+CHARACTER_OR_STRAY_BYTE = r"([\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+
+
+def without_stray_bytes(kept: Column) -> Column:
+    """The bytes as text, without the rests of characters that a cut went through."""
+    text = kept.cast("string")
+    whole = F.regexp_replace(F.decode(kept, "ISO-8859-1"), F.lit(CHARACTER_OR_STRAY_BYTE), F.lit("$1"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(whole, "ISO-8859-1").cast("string"))
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Texts without strings of 200 bytes that occur twice; a text that was nothing else goes.
 
     A cut inside a character drops what is left of it.
     """
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("cuts") > 0, rest).otherwise(F.col("text"))
+    text = F.when(F.size("cuts") > 0, without_stray_bytes(F.col("kept"))).otherwise(F.col("text"))
     return cut_repeated_bytes(docs).withColumn("text", text).where(r"text rlike '\\S'") \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
