@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -48,3 +50,16 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("source").count().collect()
     counts = {r["source"]: r["count"] for r in mixed}
     assert 1.6 < counts["s1"] / counts["s0"] < 2.5
+
+
+def test_cuts_drop_only_broken_characters(spark):
+    """A replacement character that a text held before stays; the halves of a character that a cut left go."""
+    rows = [("wh\ufffdle é 😀".encode(),), ("a\ufffd".encode() + b"\xa9b\xc3" + "ü".encode(),), (b"\xf0\x9f\x98",), (None,)]
+    found = spark.createDataFrame(rows, "kept binary").select(corpus_pipeline.without_stray_bytes(F.col("kept"))).collect()
+    assert [r[0] for r in found] == ["wh\ufffdle é 😀", "a\ufffdbü", "", None]
+
+
+def test_empty_corpus(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "a question")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
