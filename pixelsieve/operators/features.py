@@ -84,3 +84,27 @@ def random_split(rows: DataFrame, key: str = "origin", seed: int = 42,
                  train_weight: float = 0.8) -> DataFrame:
     """Seeded uniform draw per row; stable for a fixed partitioning and row order."""
     return rows.select(key, F.when(F.rand(seed) < train_weight, "train").otherwise("test").alias("split"))
+
+
+def stratified_split(rows: DataFrame, key: str = "origin", label: str = "label", seed: int = 42, percent: int = 80) -> DataFrame:
+    """``key``, ``label`` and ``split``: exactly ``percent`` percent of each class, rounded, go to 'train'.
+
+    They are the rows with the smallest seeded hashes, ties by key. Counts of hash prefixes tell which prefix
+    holds the last row that a class gives; only rows with that prefix are ranked, so no task sorts a class.
+    """
+    hashed = rows.select(key, label, F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)).cast("binary")).alias("digest")) \
+        .withColumn("prefix", F.substring("digest", 1, 4))
+    in_class = Window.partitionBy(label)
+    up_to = in_class.orderBy("prefix")
+    borders = hashed.groupBy(label, "prefix").agg(F.count("*").alias("n")) \
+        .withColumn("wanted", F.floor((F.sum("n").over(in_class) * percent + 50) / 100)) \
+        .withColumn("through", F.sum("n").over(up_to)) \
+        .where("through >= wanted and through - n < wanted") \
+        .select(F.col(label).alias("class"), F.col("prefix").alias("border"), (F.col("wanted") - F.col("through") + F.col("n")).alias("left"))
+    # one row for each class
+    placed = hashed.join(F.broadcast(borders), F.col(label) == F.col("class"), "left")
+    ranked = placed.where("prefix = border").withColumn(
+        "rank", F.row_number().over(Window.partitionBy(label).orderBy("digest", key)))
+    train = lambda condition: F.when(condition, "train").otherwise("test").alias("split")
+    return placed.where("border is null or prefix <> border").select(key, label, train(F.col("prefix") < F.col("border"))) \
+        .unionAll(ranked.select(key, label, train(F.col("rank") <= F.col("left"))))

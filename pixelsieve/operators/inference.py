@@ -105,6 +105,27 @@ class OnnxBackbone:
         return run
 
 
+@dataclass(frozen=True)
+class JoinedBackbones:
+    """Several networks applied to the same preprocessed images, their outputs end to end.
+
+    An image that one of them fails on fails for all, so every network sees the same images.
+    """
+    parts: tuple
+
+    @property
+    def key(self) -> str:
+        return "+".join(part.key for part in self.parts)
+
+    @property
+    def dim(self) -> int:
+        return sum(part.dim for part in self.parts)
+
+    def load(self):
+        networks = [part.load() for part in self.parts]
+        return lambda x: np.concatenate([run(x) for run in networks], axis=1)
+
+
 @dataclass(frozen=True)
 class ImagePreprocess:
     """Image to network input: true RGB, resize and centre crop, ImageNet normalisation."""

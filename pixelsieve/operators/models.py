@@ -59,20 +59,24 @@ def stable_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return rows.repartition(n, "origin").sortWithinPartitions("origin")
 
 
+def forest_estimator(params: ForestParams = ForestParams()) -> RandomForestClassifier:
+    """The unfitted MLlib forest over the columns of ``to_training_rows``."""
+    return RandomForestClassifier(
+        featuresCol="features", labelCol="label_d", numTrees=params.num_trees,
+        maxDepth=params.max_depth, minInstancesPerNode=params.min_instances_per_node,
+        featureSubsetStrategy=params.feature_subset_strategy, impurity=params.impurity,
+        maxBins=params.max_bins, bootstrap=params.bootstrap, seed=params.seed,
+        cacheNodeIds=params.cache_node_ids, checkpointInterval=params.checkpoint_interval,
+        maxMemoryInMB=params.max_memory_mb)
+
+
 def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(),
                       partitions: int | None = None) -> RandomForestClassificationModel:
     """Fit the MLlib random forest on the feature set in a fixed order."""
     ensure_checkpoint_dir(train.sparkSession)
     rows = stable_order(to_training_rows(train), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rf = RandomForestClassifier(
-            featuresCol="features", labelCol="label_d", numTrees=params.num_trees,
-            maxDepth=params.max_depth, minInstancesPerNode=params.min_instances_per_node,
-            featureSubsetStrategy=params.feature_subset_strategy, impurity=params.impurity,
-            maxBins=params.max_bins, bootstrap=params.bootstrap, seed=params.seed,
-            cacheNodeIds=params.cache_node_ids, checkpointInterval=params.checkpoint_interval,
-            maxMemoryInMB=params.max_memory_mb)
-        return rf.fit(rows)
+        return forest_estimator(params).fit(rows)
     finally:
         rows.unpersist()
 

@@ -74,6 +74,11 @@ def stage_sink_job(spark: SparkSession, base_dir: str, out_path: str | None = No
     return back.select("origin", "label", "split", "extracted_at", FT.n_values().alias("n_values"))
 
 
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable origin assigned to train or test so that every class gives exactly 80 % to training."""
+    return FT.stratified_split(FT.feature_set(_features(spark, base_dir)))
+
+
 def hash_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Each usable origin assigned to train or test by a seeded MD5 of its key."""
     return FT.hash_split(FT.feature_set(_features(spark, base_dir)), seed=seed)
@@ -178,6 +183,12 @@ WITH f AS ({FEATURE_SET_SQL}),
 h AS (SELECT origin, ('0x' || substr(md5('42:' || origin), 1, 8))::UBIGINT::DOUBLE / 4294967296 AS u FROM f)
 SELECT origin, u, CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS split FROM h
 """
+STRATIFIED_SPLIT_SQL = f"""
+WITH f AS ({FEATURE_SET_SQL}),
+r AS (SELECT origin, label, count(*) OVER (PARTITION BY label) AS n,
+  row_number() OVER (PARTITION BY label ORDER BY md5('42:' || origin), origin) AS place FROM f)
+SELECT origin, label, CASE WHEN place <= round(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""
 UPSERT_FEATURES_SQL = """
 SELECT origin, extracted_at, label, split, len(embedding)::INTEGER AS n_values FROM (
   SELECT *, row_number() OVER (PARTITION BY origin ORDER BY extracted_at DESC,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pixelsieve import schemas
 from pixelsieve.operators import audit as A
+from pixelsieve.operators import drift
 from pixelsieve.operators import evaluation as E
+from pixelsieve.operators.intervals import metric_intervals as resampled_intervals
 from pixelsieve.session import work_path
 from pixelsieve.sources.sinks import write_and_read_back
 from pixelsieve.sources.tables import read_table
@@ -102,6 +104,18 @@ def daily_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.daily_quality_trend(_heldout(spark, base_dir))
 
 
+def metric_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out metrics per run and model with 95 % confidence intervals."""
+    return resampled_intervals(_heldout(spark, base_dir))
+
+
+def score_drift(spark: SparkSession, base_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """How far each day's P(FAKE) lies from the week before, per model, from summaries stored per day and model."""
+    scored = E.scored_set(_scores(spark, base_dir), "test", known_labels=False)
+    stored = write_and_read_back(spark, drift.summarize_days(scored), summaries_path or work_path(spark, "daily-summaries"))
+    return drift.score_drift(stored)
+
+
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 5/25/50/75/95th percentiles of P(FAKE) per model and true label."""
     return E.approx_score_quantiles(E.scored_set(_scores(spark, base_dir), "test", known_labels=False))
