@@ -11,6 +11,7 @@ from pixelsieve import schemas
 from pixelsieve.operators import audit as A
 from pixelsieve.operators import features as FT
 from pixelsieve.operators import validation as V
+from pixelsieve.operators import neighbours as N
 from pixelsieve.operators.merge import upsert_in_batches
 from pixelsieve.session import work_path
 from pixelsieve.sources.sinks import stage_sink, write_parquet
@@ -79,6 +80,11 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return FT.stratified_split(FT.feature_set(_features(spark, base_dir)))
 
 
+def suspect_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images whose nearest neighbours mostly carry the other label, with those neighbours."""
+    return N.suspect_labels(FT.feature_set(_features(spark, base_dir)))
+
+
 def hash_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Each usable origin assigned to train or test by a seeded MD5 of its key."""
     return FT.hash_split(FT.feature_set(_features(spark, base_dir)), seed=seed)
