@@ -19,7 +19,7 @@ compared with the one that has the fewest rare shingles, so a group of thousands
 copies needs as many comparisons as it has nodes. Nodes that are still apart from it are
 then compared with the others.
 
-Texts move only for pairs that can be alike. Each set has a parity sketch: a bit for each
+Texts move only for pairs that can be alike, and only texts of such pairs: a bitmap of fixed size leaves out most others. Each set has a parity sketch: a bit for each
 bucket of its hashes, set if the bucket holds an odd number of them. What two sets share
 cancels out, so the bits in which their sketches differ never outnumber the shingles in
 which the sets differ.
@@ -31,6 +31,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ from pixelsieve.session import ship_package, work_path
 SLOTS = 1 << 21
 BLOCKS = 64
 CLASSES = 8
+#: Bits of the bitmap of wanted ids; in a corpus with far more wanted ids than this, it lets more of the others pass.
+FILTER_BITS = 1 << 24
 COUNTED = ["id", "node", "size", "sketch", "block", "counts"]
 
 
@@ -96,12 +99,13 @@ def _count_shingles(width: int):
             yield pa.RecordBatch.from_arrays(
                 [*(pa.nulls(BLOCKS, pa.int64()) for _ in range(3)), pa.nulls(BLOCKS, pa.binary()),
                  pa.array(range(BLOCKS), pa.int32()),
-                 pa.array([x.tobytes() for x in np.split(counts, BLOCKS)], pa.binary())], COUNTED)
+                 pa.array([x.tobytes() for x in np.split(counts.astype(np.min_scalar_type(counts.max())), BLOCKS)], pa.binary())], COUNTED)
     return run
 
 
 def _sum_block(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in table.column("counts"))
+    """Add up the counts of all tasks; each task stored them as narrowly as they fit."""
+    total = sum(np.frombuffer(x.as_py(), f"u{len(x.as_py()) * BLOCKS // SLOTS}").astype(np.uint64) for x in table.column("counts"))
     return pa.table({"block": table.column("block").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
@@ -161,6 +165,24 @@ def _sign(width: int, percent: int, levels):
     return run
 
 
+def only_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``wanted``, and a few others. It spares a shuffle of all rows before an exact join."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()  # FILTER_BITS in all
+    bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in parts:
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    bitmap = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_wanted(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy() - 1
+        return pd.Series((bitmap.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return rows.where("id is not null").where(is_wanted(slot))
+
+
 def _can_differ_so_little(percent: int):
     """Keep the pairs whose sketches allow that their sets are alike."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,8 +253,9 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
         pairs.distinct().join(heads.toDF("x", "a"), "x").join(heads.toDF("y", "b"), "y").select("a", "b") \
             .join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b") \
             .mapInArrow(_can_differ_so_little(percent), "a long, b long").write.parquet(f"{folder}/{name}-close")
-        by_id = texts.repartition("id")  # one exchange serves both sides of a pair
-        spark.read.parquet(f"{folder}/{name}-close").join(by_id.toDF("a", "text_a"), "a").join(by_id.toDF("b", "text_b"), "b") \
+        close = spark.read.parquet(f"{folder}/{name}-close")
+        by_id = only_wanted(texts, close.select(F.explode(F.array("a", "b")).alias("id"))).repartition("id")
+        close.join(by_id.toDF("a", "text_a"), "a").join(by_id.toDF("b", "text_b"), "b") \
             .mapInArrow(_compare(width, percent), "a long, b long").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 

@@ -94,6 +94,13 @@ def test_sketches_never_overstate_the_difference():
     assert similar_sets.least_difference(*map(similar_sets.parity_sketch, apart)) > 0.12 * 600
 
 
+def test_bitmap_keeps_all_wanted_rows(spark):
+    rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 37)
+    found = {r.id for r in similar_sets.only_wanted(rows, wanted).collect()}
+    assert found >= set(range(-5000, 5000, 37)) and len(found) < 300
+    assert similar_sets.only_wanted(rows, wanted.limit(0)).collect() == []
+
+
 def test_odd_rows(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     text = "a b c d e f g"
