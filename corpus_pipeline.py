@@ -41,8 +41,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Rows that repeat an id are documents of their own: near copies leave one row, other texts stay.
     """
-    keyed = with_row_keys(docs)
-    groups = similar_groups(keyed, id_column="row_key").select("row_key", "component_id").distinct()
+    keyed = with_row_keys(docs).repartition("row_key")  # one exchange serves single and repeated rows, at any size
+    groups = similar_groups(with_row_keys(docs), id_column="row_key").select("row_key", "component_id").distinct()
     folder = work_path(spark, "firsts")
     keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "row_key") \
         .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "times")).alias("first")) \
@@ -81,8 +81,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it; ``copy`` numbers the repeats from 1."""
-    keyed = with_row_keys(docs)
+    """Each document as often as the mix takes it; ``copy`` numbers the repeats from 1.
+
+    Documents are dealt by their keys, so every part of the output holds all sources, at any size.
+    """
+    keyed = with_row_keys(docs).repartition("row_key")
     copies = mix_sources(keyed, id_column="row_key").groupBy("row_key").agg(F.max("copies").alias("copies")).where("copies > 0")
     return keyed.join(copies, "row_key").select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
