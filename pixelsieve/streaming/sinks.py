@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +41,15 @@ def per_batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]]):
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All micro-batch outputs under ``path`` (the batch id column dropped)."""
+    """All micro-batch outputs under ``path`` (the batch id column dropped).
+
+    With a ``schema``, a path that does not exist yet gives an empty table; other read errors are raised.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         df = reader.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     return df.drop("batch_id")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from pixelsieve.operators import eventlogs as EL
 from pixelsieve.sources.eventlogs import read_event_logs
 
@@ -80,3 +82,37 @@ def test_rolled_compressed_logs_form_one_log(spark, tmp_path):
     assert sorted(by_no) == list(range(1, 503)) and by_no[502] == text[-1] and by_no[201] == text[200]
     summary = EL.run_summary(read_event_logs(spark, str(tmp_path))).first()
     assert (summary.app_id, summary.n_tasks, summary.n_failed_tasks, summary.duration_ms) == ("app-7", 500, 1, 80)
+
+
+@pytest.mark.parametrize("cut", ["truncated", "corrupted"])
+def test_only_unfinished_compressed_logs_may_break_off(spark, tmp_path, cut):
+    import zstandard
+    # Made-up logs for the test, deliberately damaged after their first frame.
+    text = [json.dumps({"Event": "SparkListenerTaskEnd", "Task Info": {"Task ID": k}}) for k in range(300)]
+    whole = zstandard.ZstdCompressor().compress(("\n".join(text[:100]) + "\n").encode())
+    second = zstandard.ZstdCompressor().compress(("\n".join(text[100:]) + "\n").encode())
+    damaged = whole + (second[:len(second) // 2] if cut == "truncated" else b"\0" * 50)
+    running, finished = tmp_path / "running", tmp_path / "finished"
+    rolled = running / "eventlog_v2_app-2"
+    for folder in (running, finished, rolled):
+        folder.mkdir()
+    (running / "app-1.zstd.inprogress").write_bytes(damaged)
+    (rolled / "events_1_app-2.zstd").write_bytes(whole)
+    (rolled / "events_2_app-2.zstd").write_bytes(damaged)
+    (rolled / "appstatus_app-2.inprogress").write_bytes(b"")
+    (finished / "app-3.zstd").write_bytes(damaged)
+
+    lines = {}
+    for r in read_event_logs(spark, str(running)).collect():
+        lines.setdefault(r.log_path.rsplit("/", 1)[1], {})[r.line_no] = r.line
+    assert [lines["app-1.zstd.inprogress"][k] for k in range(1, 101)] == text[:100]
+    assert [lines["eventlog_v2_app-2"][k] for k in range(1, 201)] == text[:100] * 2
+    with pytest.raises(Exception, match="app-3.zstd is damaged"):
+        read_event_logs(spark, str(finished)).collect()
+
+
+def test_brackets_in_a_log_folder_are_no_pattern(spark, tmp_path):
+    folder = tmp_path / "logs [old]"
+    folder.mkdir()
+    _write_log(folder / "app-4", [{"Event": "SparkListenerApplicationEnd", "Timestamp": 1}])  # made up for the test
+    assert read_event_logs(spark, str(folder)).count() == 1

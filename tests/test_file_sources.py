@@ -146,3 +146,14 @@ def test_scan_takes_folder_names_literally(spark, tmp_path):
     assert rows == ["b-2", "b{1}"]
     plain = sorted(r.origin.rsplit("/", 4)[1] for r in ING.image_scan(spark, folders[1:]).collect())
     assert plain == ["b-2"]
+
+
+def test_packing_and_tolerant_scans_take_their_root_literally(spark, tmp_path):
+    root = tmp_path / "uploads [new]"
+    root.mkdir()
+    (root / "a.png").write_bytes(png(1, 1, 3, b"\1\2\3"))
+    packed = FS.pack_folder(spark, str(root), f"file://{tmp_path}/packed", f"file://{tmp_path}/manifest")
+    assert [r.file_name for r in packed.collect()] == ["a.png"]
+    listing = spark.createDataFrame([(f"{root}/a.png", 70)], "path string, length long")
+    _, _, result = FS.tolerant_scan(spark, str(root), listing, f"file://{tmp_path}/read", f"file://{tmp_path}/skip")
+    assert [r.outcome for r in result.collect()] == ["read"]

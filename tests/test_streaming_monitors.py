@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pixelsieve.schemas import SCORES
 from pixelsieve.streaming import monitoring as MON
+from pixelsieve.streaming.sinks import read_batches
 
 
 def _rows():
@@ -55,3 +58,12 @@ def test_monitors_survive_restart_and_count_late_rows(spark, tmp_path):
     known = [r for r in rows if r[0] == "run-a" and r[4] in (0, 1)]
     assert abs(a.accuracy - sum(r[5] == r[4] for r in known) / len(known)) < 1e-12
     assert progress["run-b"].n_rows == 1 and progress["run-b"].n_late == 0
+
+
+def test_only_a_missing_path_counts_as_an_empty_table(spark, tmp_path):
+    assert read_batches(spark, f"file://{tmp_path}/none", SCORES).count() == 0
+    # Two layouts under one path, made for the test: Spark cannot tell their partition columns.
+    spark.range(1).write.parquet(f"file://{tmp_path}/mixed/batch_id=0")
+    spark.range(1).write.parquet(f"file://{tmp_path}/mixed/other/day=1")
+    with pytest.raises(Exception):
+        read_batches(spark, f"file://{tmp_path}/mixed", SCORES).collect()
