@@ -1,0 +1,24 @@
+import pytest
+from pyspark.sql import functions as F
+
+from pixelsieve.llm import decisions as D
+
+
+@pytest.mark.parametrize("slots", [1 << 15, 1 << 24])
+def test_every_row_gets_its_own_decision(spark, monkeypatch, slots):
+    """Few slots hold several decisions each, so the join settles most rows; the result is the same."""
+    monkeypatch.setattr(D, "SLOTS", slots)
+    rows = spark.range(40_000).select(F.xxhash64("id").alias("row_key"), (F.col("id") % 9 - 1).alias("expected"))
+    rows = rows.union(rows.limit(5))
+    settled, joined = D.split_by_decision(rows, rows.distinct().withColumnRenamed("expected", "decision"))
+    both = settled.withColumn("by_slot", F.lit(True)).unionByName(joined.withColumn("by_slot", F.lit(False)))
+    assert both.count() == 40_005
+    assert both.where("decision <> expected").count() == 0
+    assert both.where("by_slot and expected not between 0 and 6").count() == 0
+    assert both.where("by_slot").count() > (30_000 if slots > 1 << 20 else 5_000)
+
+
+def test_no_rows(spark):
+    rows = spark.createDataFrame([], "row_key long, text string")
+    settled, joined = D.split_by_decision(rows, rows.select("row_key", F.lit(1).alias("decision")))
+    assert settled.collect() == joined.collect() == []
