@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelsieve.llm.benchmark_leaks import benchmark_leaks
+from pixelsieve.llm.decisions import UNSETTLED, split_by_decision
 from pixelsieve.llm.jobs import languages_of_documents
 from pixelsieve.llm.mixing import mix_sources
 from pixelsieve.llm.repeated_bytes import cut_repeated_bytes
@@ -32,8 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     Without a single declared language, all texts with letters stay. A null id is kept.
     """
     keyed = with_row_keys(docs)
-    kept = languages_of_documents(keyed.withColumn("doc_id", F.col("row_key"))).where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(COLUMNS)
+    found = languages_of_documents(keyed.withColumn("doc_id", F.col("row_key")))
+    settled, joined = split_by_decision(keyed, found.groupBy(F.col("doc_id").alias("row_key")).agg(F.max("kept").cast("int").alias("decision")))
+    return settled.unionByName(joined).where("decision = 1").select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,12 +45,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """
     keyed = with_row_keys(docs)
     groups = similar_groups(keyed, id_column="row_key").select("row_key", "component_id").distinct()
-    folder = work_path(spark, "firsts")
-    keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "row_key") \
-        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "times")).alias("first")) \
-        .select("first.row_key", "first.times").write.parquet(f"{folder}/rows")
-    kept = keyed.join(spark.read.parquet(f"{folder}/rows"), "row_key")
-    return kept.where("times = 1").union(kept.where("times > 1").dropDuplicates(["row_key"])).select(COLUMNS)
+    folder = work_path(spark, "members")
+    keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "row_key").write.parquet(folder)
+    members = spark.read.parquet(folder)
+    firsts = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")) \
+        .select("first.row_key", F.lit(True).alias("is_first"))
+    # equal rows have one key: they are left to the join, after which one of them stays
+    settled, joined = split_by_decision(keyed, members.join(firsts, "row_key", "left").select(
+        "row_key", F.when(F.col("is_first").isNull(), 0).when(F.col("times") > 1, UNSETTLED).otherwise(1).alias("decision")))
+    return settled.where("decision = 1").unionByName(joined.where("decision <> 0").dropDuplicates(["row_key"])).select(COLUMNS)
 
 
 #: Whole characters of several bytes (kept), or a byte that belongs to none; each byte is one character here.
@@ -83,8 +88,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document as often as the mix takes it; ``copy`` numbers the repeats from 1."""
     keyed = with_row_keys(docs)
-    copies = mix_sources(keyed, id_column="row_key").groupBy("row_key").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return keyed.join(copies, "row_key").select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    copies = mix_sources(keyed, id_column="row_key").groupBy("row_key").agg(F.max("copies").alias("decision"))
+    settled, joined = split_by_decision(keyed, copies)
+    return settled.unionByName(joined).where("decision > 0").select(
+        *COLUMNS, F.explode(F.sequence(F.lit(1), F.col("decision"))).alias("copy"))
 
 
 STAGES = [
