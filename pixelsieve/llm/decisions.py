@@ -1,9 +1,9 @@
 """Apply decisions about documents to the documents, moving few of their texts.
 
 Decisions come as a table of keys, and a plain join would shuffle every text to meet its
-key. Here keys fall into a fixed number of slots, and each task gets a table that says
-which decisions occur in each slot. Where it is one, it holds for all documents of that
-slot. Only the others are joined with their decisions by key.
+key. Here keys fall into a fixed number of slots, and a small table says which decisions
+occur in each slot. Where it is one, it holds for all documents of that slot. Only the
+others are joined with their decisions by key.
 
 The table has a fixed size, so it can be broadcast whatever the corpus. With many more
 documents than slots, most slots hold several decisions, and the join does the work.
@@ -11,46 +11,44 @@ documents than slots, most slots hold several decisions, and the join does the w
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelsieve.session import work_path
 
+#: 512 bitmaps of 4 KB for each decision: 10 MB in all.
 SLOTS = 1 << 24
-SLOTS_IN_BITMAP = 32768  # of Spark's bitmap functions
 #: Decisions from 0 up to this one can be settled by slot.
-MOST = 6
+MOST = 3
 UNSETTLED = -1
 
 
+def _bit(bitmap: str, position: Column) -> Column:
+    """The bit at a position of a bitmap as Spark builds them; 0 without a bitmap."""
+    byte = F.conv(F.hex(F.substring(F.col(bitmap), (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.floor(byte / F.pow(F.lit(2), position % 8)).cast("int") % 2, F.lit(0))
+
+
 def split_by_decision(rows: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``decision``: first those settled by slot, then those that a join settled.
 
-    ``decisions`` has one whole number for each ``row_key``, a hash. A row whose key has none may be in the first
-    part with another's decision, so every key of ``rows`` needs one. Numbers below 0 or above ``MOST`` always take
-    the join.
+    ``decisions`` has one whole number for each ``row_key``, a hash, and covers all keys of ``rows``: a row without
+    one may get another's. Numbers below 0 or above ``MOST``, and null, always take the join.
     """
     spark = rows.sparkSession
     folder = work_path(spark, "decisions")
     decisions.select("row_key", F.col("decision").cast("int").alias("decision")).write.parquet(folder)
     decisions = spark.read.parquet(folder)
     slot = F.pmod("row_key", F.lit(SLOTS)) + 1  # the bitmap functions count from 1
-    bitmaps = decisions.groupBy(
-        F.when(F.col("decision").between(0, MOST), F.col("decision")).otherwise(MOST + 1).alias("bit"),
-        F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("slots"))
-    found = np.zeros((SLOTS // SLOTS_IN_BITMAP, SLOTS_IN_BITMAP), dtype=np.uint8)
-    for row in bitmaps.toLocalIterator():  # a bit for each slot and decision, whatever the corpus
-        found[row.part - 1] |= np.unpackbits(np.frombuffer(row.slots, np.uint8), bitorder="little") << row.bit
-    meaning = np.full(256, UNSETTLED, dtype=np.int32)
-    meaning[1 << np.arange(MOST + 1)] = np.arange(MOST + 1)
-    shared = spark.sparkContext.broadcast(found.ravel())
-
-    @F.pandas_udf("int")
-    def by_slot(slots: pd.Series) -> pd.Series:
-        return pd.Series(meaning[shared.value[slots.to_numpy() - 1]])
-
-    judged = rows.withColumn("decision", by_slot(slot))
+    part, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    settles = F.coalesce(F.col("decision").between(0, MOST), F.lit(False))
+    cases = {"others": ~settles, **{f"has{n}": settles & (F.col("decision") == n) for n in range(MOST + 1)}}
+    table = decisions.groupBy(part.alias("part")).agg(
+        *(F.bitmap_construct_agg(F.when(case, position)).alias(name) for name, case in cases.items()))
+    found = [_bit(f"has{n}", F.col("position")) for n in range(MOST + 1)]
+    judged = rows.withColumns({"part": part, "position": position}).join(F.broadcast(table), "part", "left").select(
+        *rows.columns, F.array(_bit("others", F.col("position")), *found).alias("found")).select(
+        *rows.columns, F.when((F.col("found")[0] == 0) & (F.aggregate("found", F.lit(0), lambda n, x: n + x) == 1),
+                              F.array_position("found", 1).cast("int") - 2).otherwise(UNSETTLED).alias("decision"))
     return judged.where(F.col("decision") != UNSETTLED), \
         judged.where(F.col("decision") == UNSETTLED).drop("decision").join(decisions, "row_key")

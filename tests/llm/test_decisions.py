@@ -14,8 +14,8 @@ def test_every_row_gets_its_own_decision(spark, monkeypatch, slots):
     both = settled.withColumn("by_slot", F.lit(True)).unionByName(joined.withColumn("by_slot", F.lit(False)))
     assert both.count() == 40_005
     assert both.where("decision <> expected").count() == 0
-    assert both.where("by_slot and expected not between 0 and 6").count() == 0
-    assert both.where("by_slot").count() > (30_000 if slots > 1 << 20 else 5_000)
+    assert both.where("by_slot and expected not between 0 and 3").count() == 0
+    assert both.where("by_slot").count() > (17_000 if slots > 1 << 20 else 3_000)
 
 
 def test_no_rows(spark):
