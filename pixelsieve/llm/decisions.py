@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelsieve.llm.quality_rules import bind
 from pixelsieve.session import work_path
 
 #: 512 bitmaps of 4 KB for each decision: 10 MB in all.
@@ -45,10 +46,11 @@ def split_by_decision(rows: DataFrame, decisions: DataFrame) -> tuple[DataFrame,
     cases = {"others": ~settles, **{f"has{n}": settles & (F.col("decision") == n) for n in range(MOST + 1)}}
     table = decisions.groupBy(part.alias("part")).agg(
         *(F.bitmap_construct_agg(F.when(case, position)).alias(name) for name, case in cases.items()))
-    found = [_bit(f"has{n}", F.col("position")) for n in range(MOST + 1)]
-    judged = rows.withColumns({"part": part, "position": position}).join(F.broadcast(table), "part", "left").select(
-        *rows.columns, F.array(_bit("others", F.col("position")), *found).alias("found")).select(
-        *rows.columns, F.when((F.col("found")[0] == 0) & (F.aggregate("found", F.lit(0), lambda n, x: n + x) == 1),
-                              F.array_position("found", 1).cast("int") - 2).otherwise(UNSETTLED).alias("decision"))
+    found = F.array(*(_bit(name, F.col("position")) for name in cases))
+    # others come first, so the only bit that is set tells the decision by its place; the bits are read once
+    decision = bind(found, lambda x: F.when(F.aggregate(x, F.lit(0), lambda n, y: n + y) == 1, F.array_position(x, 1).cast("int") - 2)
+                    .otherwise(UNSETTLED))
+    judged = rows.withColumns({"part": part, "position": position}).join(F.broadcast(table), "part", "left") \
+        .select(*rows.columns, decision.alias("decision"))
     return judged.where(F.col("decision") != UNSETTLED), \
         judged.where(F.col("decision") == UNSETTLED).drop("decision").join(decisions, "row_key")
