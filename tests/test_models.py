@@ -36,6 +36,18 @@ def test_refit_with_fixed_order_is_identical(spark, feature_set):
     assert a == b
 
 
+def test_training_rows_take_one_partition_for_each_core(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        for configured in (cores + 50, 1):
+            spark.conf.set("spark.sql.shuffle.partitions", configured)
+            rows = ML.stable_order(spark.range(1000).withColumnRenamed("id", "origin"))
+            assert rows.rdd.getNumPartitions() == min(configured, cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_scores_are_probabilities(spark):
     rows = MJ.score_with_model(spark, sf_dir("sf0.01")).collect()
     assert rows
