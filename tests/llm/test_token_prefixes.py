@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+from pixelsieve.llm.jobs import document_tokens
 from pixelsieve.llm.token_prefixes import PrefixCounter, count_tokens
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -41,3 +42,16 @@ def test_documents(spark, counters):
         assert (result[i].n_bytes, result[i].n_tokens) == (len((text or "").encode()), encode(text or ""))
         assert (text or "").startswith(result[i].within) and encode(result[i].within) <= 5
     assert count_tokens(rows.limit(0), PATH).collect() == []
+
+
+def test_job_reports_the_longest_prefix_within_the_limit(spark, counters, tmp_path):
+    texts = [None, "short", "It's 12 cats, \n" * 400, "x" * 9000, "naïve 中文 " * 300]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in document_tokens(spark, str(tmp_path), PATH).collect()}
+    encode = lambda x: len(counters[1].encode(x, add_special_tokens=False))
+    for i, text in enumerate(x or "" for x in texts):
+        row = found[i]
+        assert (row.n_tokens, row.over_limit) == (encode(text), encode(text) > 1024)
+        # a longer text can take fewer tokens for a while, but not for longer than a token
+        fitting = [n for n in range(row.n_chars_within, min(len(text), row.n_chars_within + 130) + 1) if encode(text[:n]) <= 1024]
+        assert fitting == [row.n_chars_within]
