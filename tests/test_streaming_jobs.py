@@ -47,6 +47,17 @@ def test_ingest_stream_restarts_without_gaps_or_repeats(spark, tmp_path):
     assert len(quarantine) == 1 and quarantine[0].endswith("3.jpg")
 
 
+def test_ingest_stream_takes_many_small_files_at_once(spark, tmp_path):
+    picture = png(1, 1, 3, [1, 2, 3])
+    for i in range(1050):
+        _land_file(tmp_path / "landing", f"b-1/train/FAKE/{i}.png", picture, 1_000_000 + i)
+    out = f"{tmp_path}/out"
+    SI.start_image_ingest(spark, str(tmp_path / "landing"), f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
+    assert [x for x in os.listdir(f"{out}/table") if x.startswith("batch_id")] == ["batch_id=0"]
+    assert SI.read_ingested(spark, f"{out}/table").select("origin").distinct().count() == 1050
+    assert int(spark.conf.get(SI.LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_scoring_stream_scores_each_usable_row_once(spark, tmp_path):
     # Made-up features for the test: the label is the sign of the first value.
     rng = random.Random(3)
