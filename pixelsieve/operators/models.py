@@ -55,11 +55,11 @@ def to_training_rows(feature_set: DataFrame) -> DataFrame:
 def stable_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Partition by a hash of the origin and sort, so that a seeded fit always sees the same input.
 
-    By default there is one partition for each core at most: every partition sends its own statistics of
+    By default there are two partitions for each core at most: every partition sends its own statistics of
     every tree node, so more of them multiply the work of a deep forest.
     """
     spark = rows.sparkSession
-    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     return rows.repartition(n, "origin").sortWithinPartitions("origin")
 
 

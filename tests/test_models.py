@@ -36,14 +36,14 @@ def test_refit_with_fixed_order_is_identical(spark, feature_set):
     assert a == b
 
 
-def test_training_rows_take_one_partition_for_each_core(spark):
+def test_training_rows_take_two_partitions_for_each_core_at_most(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    cores = spark.sparkContext.defaultParallelism
+    most = 2 * spark.sparkContext.defaultParallelism
     try:
-        for configured in (cores + 50, 1):
+        for configured in (most + 50, 1):
             spark.conf.set("spark.sql.shuffle.partitions", configured)
             rows = ML.stable_order(spark.range(1000).withColumnRenamed("id", "origin"))
-            assert rows.rdd.getNumPartitions() == min(configured, cores)
+            assert rows.rdd.getNumPartitions() == min(configured, most)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
