@@ -25,6 +25,8 @@ SIDE = 8
 #: Values of a thumbnail that name its bucket: cells spread over the picture, of changing colour.
 BUCKET_VALUES = tuple(3 * cell + colour for cell, colour in ((9, 0), (14, 1), (27, 2), (28, 0), (35, 1), (36, 2), (49, 0), (54, 1)))
 INTERVAL = 24
+#: Thumbnails whose buckets go out together, and values of pictures that are summed at once: both bound a task's memory.
+ROWS_AT_ONCE, VALUES_AT_ONCE = 1000, 1 << 21
 
 
 def thumbnail(stack: np.ndarray) -> np.ndarray:
@@ -42,9 +44,12 @@ def _thumbnails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list = [None] * len(batch)
         offsets, values = binary_parts(batch.column("data"))
         for height, width, channels, rows in shape_groups(*(batch.column(c).to_numpy().astype(np.int64) for c in ("height", "width", "n_channels"))):
-            stack = stack_rows(offsets, values, rows, height * width * channels).reshape(-1, height, width, channels)
-            for at, row in zip(rows, thumbnail(stack)):
-                found[at] = row.tobytes()
+            step = max(1, VALUES_AT_ONCE // (3 * height * width))
+            for start in range(0, len(rows), step):
+                some = rows[start:start + step]
+                stack = stack_rows(offsets, values, some, height * width * channels).reshape(-1, height, width, channels)
+                for at, row in zip(some, thumbnail(stack)):
+                    found[at] = row.tobytes()
         yield pa.RecordBatch.from_arrays([batch.column("origin"), batch.column("is_train"), pa.array(found, pa.binary())],
                                          ["origin", "is_train", "thumbnail"])
 
@@ -54,7 +59,7 @@ def _with_buckets(tolerance: int):
     weights = 11 ** np.arange(len(BUCKET_VALUES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, len(b), ROWS_AT_ONCE)):
             rows, buckets = [], []
             for i, row in enumerate(batch.column("thumbnail").to_pylist()):
                 values = np.frombuffer(row, np.uint8)[list(BUCKET_VALUES)].astype(int)

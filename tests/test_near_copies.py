@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from pixelsieve.operators.near_copies import near_copies
+from pixelsieve.operators.near_copies import _thumbnails, near_copies
 
 PICTURE = "origin string, height int, width int, n_channels int, data binary, is_train boolean"
 
@@ -38,3 +41,19 @@ def test_equals_brute_force(spark):
         want = {(one, len(near), *min((d, other) for other, d in near.items())) for one, near in pairs.items()}
         found = near_copies(spark.createDataFrame(rows, PICTURE).repartition(3), tolerance).collect()
         assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_memory_does_not_follow_the_batch():
+    shades = np.arange(2000) % 250
+    data = np.repeat(shades.astype(np.uint8), 64 * 64 * 3).reshape(2000, -1)
+    size = pa.array([64] * 2000, pa.int32())
+    batch = pa.RecordBatch.from_pydict({"origin": [str(i) for i in range(2000)], "is_train": [True] * 2000, "height": size, "width": size,
+                                        "n_channels": pa.array([3] * 2000, pa.int32()), "data": [row.tobytes() for row in data]})
+    tracemalloc.start()
+    try:
+        found = next(_thumbnails(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [row[0] for row in found.column("thumbnail").to_pylist()] == shades.tolist()
+    assert peak < 100 << 20
