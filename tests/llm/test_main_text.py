@@ -1,9 +1,11 @@
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from pixelsieve.llm.main_text import PageModel, extract_main_text
+from pixelsieve.llm.main_text import PageModel, _extract, extract_main_text
 from pixelsieve.llm.page_layouts import labelled_pages
 from pixelsieve.llm.page_tree import block_texts, read_page
 
@@ -69,3 +71,13 @@ def test_any_markup_parses(model, parts):
     assert all(0 <= parent < i for i, parent in enumerate(page.parents) if i)
     assert all(0 <= x <= 1 for x in model.content(page))
     assert all(x == " ".join(x.split()) for x in block_texts(page.runs))
+
+
+def test_texts_leave_in_parts_of_a_batch():
+    # made-up pages
+    pages = [f"<html><body><nav>Menu</nav><article><p>Story number {i} of the day.</p></article></body></html>" for i in range(1200)]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1200)), "html": pages})
+    model = SimpleNamespace(value=SimpleNamespace(main_text=lambda html: html[40:70]))
+    parts = list(_extract(model)(iter([batch])))
+    assert max(map(len, parts)) <= 500
+    assert [row for part in parts for row in part.to_pylist()] == [{"page_id": i, "text": page[40:70]} for i, page in enumerate(pages)]
