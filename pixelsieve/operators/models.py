@@ -6,21 +6,37 @@ hash-partitioned and sorted by origin: a seeded forest depends on the
 partitioning and row order of its input, so fixing both makes a refit
 reproducible. Deep forests keep node ids cached and checkpoint them in the
 shared checkpoint folder, so a lost executor does not restart the fit.
+
+Every partition sends its own statistics of every tree node, which is most of
+the work of a deep forest. Its trees are therefore fitted in parts, at the same
+time, on fewer partitions than there are cores.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelsieve.session import ensure_checkpoint_dir
 
+#: So many parts of forests are fitted at the same time.
+PARTS = 4
+#: A forest that can't have more nodes than this on a level stays in one part.
+NODES_IN_PART = 200_000
+#: Most training rows of a partition, about 1.3 GB as MLlib keeps them.
+ROWS_IN_PARTITION = 250_000
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -74,13 +90,68 @@ def forest_estimator(params: ForestParams = ForestParams()) -> RandomForestClass
         maxMemoryInMB=params.max_memory_mb)
 
 
-def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(),
-                      partitions: int | None = None) -> RandomForestClassificationModel:
-    """Fit the MLlib random forest on the feature set in a fixed order."""
-    ensure_checkpoint_dir(train.sparkSession)
-    rows = stable_order(to_training_rows(train), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+class Forest:
+    """A random forest whose trees come from several MLlib models; each tree has one vote."""
+
+    def __init__(self, parts: Sequence[RandomForestClassificationModel]):
+        self.parts = list(parts)
+        self.numFeatures = self.parts[0].numFeatures
+        self.numClasses = self.parts[0].numClasses
+
+    @property
+    def trees(self) -> list:
+        return [tree for part in self.parts for tree in part.trees]
+
+    @property
+    def getNumTrees(self) -> int:
+        return sum(part.getNumTrees for part in self.parts)
+
+    @property
+    def toDebugString(self) -> str:
+        return "\n".join(part.toDebugString for part in self.parts)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``probability``, the mean vote of all trees, and ``prediction``, the likeliest class."""
+        names = [f"_votes_{i}" for i in range(len(self.parts))]
+        for name, part in zip(names, self.parts):
+            rows = part.transform(rows, {part.rawPredictionCol: name, part.probabilityCol: "", part.predictionCol: ""})
+        votes = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), (vector_to_array(name) for name in names))
+        shares = rows.withColumn("_shares", F.transform(votes, lambda x: x / self.getNumTrees))
+        return shares.withColumn("probability", array_to_vector("_shares")).withColumn(
+            "prediction", (F.array_position("_shares", F.array_max("_shares")) - 1).cast("double")).drop("_shares", *names)
+
+    def write(self):
+        return PipelineModel(self.parts).write()
+
+
+def forest_parts(params: ForestParams, n_rows: int) -> list[ForestParams]:
+    """The forests that are fitted for one of ``params``, with its trees dealt out and a seed each."""
+    nodes = params.num_trees * min(2 ** params.max_depth, n_rows)
+    n = max(1, min(PARTS, params.num_trees, nodes // NODES_IN_PART))
+    return [replace(params, num_trees=len(range(i, params.num_trees, n)), seed=params.seed + 100_003 * i) for i in range(n)]
+
+
+def forest_rows(train: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows in a fixed order, on as many partitions as keep all cores busy while ``PARTS`` forests are fitted."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return stable_order(to_training_rows(train), partitions or max(2, -(-cores // PARTS), -(-train.count() // ROWS_IN_PARTITION)))
+
+
+def fit_forests(wanted: Sequence[tuple[DataFrame, ForestParams]], n_rows: int) -> list[Forest]:
+    """A forest for each pair of training rows, about ``n_rows``, and parameters; ``PARTS`` parts at a time."""
+    spark = wanted[0][0].sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = [(i, rows, part) for i, (rows, params) in enumerate(wanted) for part in forest_parts(params, n_rows)]
+    with ThreadPool(PARTS) as pool:
+        fitted = pool.map(inheritable_thread_target(spark)(lambda part: forest_estimator(part[2]).fit(part[1])), parts, chunksize=1)
+    return [Forest([model for (of, _, _), model in zip(parts, fitted) if of == i]) for i in range(len(wanted))]
+
+
+def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(), partitions: int | None = None) -> Forest:
+    """Fit the random forest on the feature set in a fixed order."""
+    rows = forest_rows(train, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest_estimator(params).fit(rows)
+        return fit_forests([(rows, params)], rows.count())[0]
     finally:
         rows.unpersist()
 
@@ -117,9 +188,10 @@ def save_model(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_forest(path: str) -> RandomForestClassificationModel:
-    """Load a saved random forest model."""
-    return RandomForestClassificationModel.load(path)
+def load_forest(path: str) -> Forest:
+    """Load a saved random forest, also one that was saved as a single MLlib model."""
+    model = DefaultParamsReader.loadParamsInstance(path, SparkSession.active())
+    return Forest(model.stages if isinstance(model, PipelineModel) else [model])
 
 
 def load_logistic(path: str) -> LogisticRegressionModel:
@@ -127,7 +199,7 @@ def load_logistic(path: str) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(path)
 
 
-def forest_summary(spark: SparkSession, model: RandomForestClassificationModel, n_train: int,
+def forest_summary(spark: SparkSession, model: Forest, n_train: int,
                    accuracy: float) -> DataFrame:
     """One row describing a fitted forest and its training fit."""
     depth = max(tree.depth for tree in model.trees)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ NETWORKS = {kind.__name__: kind for kind in (PooledProjectionBackbone, OnnxBackb
 class Detector:
     """Tells generated images from photographs by their pixels alone."""
     network: PooledProjectionBackbone | OnnxBackbone
-    forest: RandomForestClassificationModel
+    forest: ML.Forest
 
     def classify(self, images: DataFrame) -> DataFrame:
         """``origin``, ``prediction``, ``p_fake`` and ``error`` for each distinct origin; FAKE is 1.

@@ -36,6 +36,29 @@ def test_refit_with_fixed_order_is_identical(spark, feature_set):
     assert a == b
 
 
+def test_forest_fitted_in_parts_votes_as_one(spark, feature_set, tmp_path, monkeypatch):
+    monkeypatch.setattr(ML, "NODES_IN_PART", 100)
+    train, test = (FT.split_by_column(feature_set, split) for split in ("train", "test"))
+    forest = ML.fit_random_forest(train, ML.ForestParams(num_trees=10, max_depth=6))
+    assert [part.getNumTrees for part in forest.parts] == [3, 3, 2, 2]
+    assert len({part.toDebugString.split("Tree 0", 1)[1] for part in forest.parts}) == len(forest.parts)
+    found = {r.origin: r for r in ML.score(forest, test).collect()}
+    votes = {}
+    for part in forest.parts:
+        for r in ML.score(ML.Forest([part]), test).collect():
+            votes[r.origin] = votes.get(r.origin, 0) + r.p_fake * part.getNumTrees / 10
+    assert votes.keys() == found.keys() and all(abs(votes[k] - r.p_fake) < 1e-9 for k, r in found.items())
+    ML.save_model(forest, f"{tmp_path}/parts")
+    assert {r.origin: r for r in ML.score(ML.load_forest(f"{tmp_path}/parts"), test).collect()} == found
+    forest.parts[0].write().save(f"{tmp_path}/single")
+    assert ML.load_forest(f"{tmp_path}/single").getNumTrees == 3
+
+
+def test_deep_forests_use_fewer_partitions_than_cores(spark, feature_set):
+    assert [p.num_trees for p in ML.forest_parts(ML.ForestParams(), 100_000)] == [25] * 4
+    assert ML.forest_rows(feature_set).rdd.getNumPartitions() == max(2, -(-spark.sparkContext.defaultParallelism // ML.PARTS))
+
+
 def test_training_rows_take_two_partitions_for_each_core_at_most(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     most = 2 * spark.sparkContext.defaultParallelism
