@@ -131,17 +131,24 @@ def forest_parts(params: ForestParams, n_rows: int) -> list[ForestParams]:
     return [replace(params, num_trees=len(range(i, params.num_trees, n)), seed=params.seed + 100_003 * i) for i in range(n)]
 
 
-def forest_rows(train: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Training rows in a fixed order, on as many partitions as keep all cores busy while ``PARTS`` forests are fitted."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return stable_order(to_training_rows(train), partitions or max(2, -(-cores // PARTS), -(-train.count() // ROWS_IN_PARTITION)))
+def forest_rows(train: DataFrame, params: ForestParams, partitions: int | None = None) -> DataFrame:
+    """Training rows in a fixed order; for a forest in parts, on as few partitions as keep all cores busy."""
+    n_rows = train.count()
+    if partitions is None and len(forest_parts(params, n_rows)) > 1:
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        partitions = max(2, -(-cores // PARTS), -(-n_rows // ROWS_IN_PARTITION))
+    return stable_order(to_training_rows(train), partitions)
 
 
 def fit_forests(wanted: Sequence[tuple[DataFrame, ForestParams]], n_rows: int) -> list[Forest]:
-    """A forest for each pair of training rows, about ``n_rows``, and parameters; ``PARTS`` parts at a time."""
+    """A forest for each pair of training rows, about ``n_rows``, and parameters; ``PARTS`` fits run at a time.
+
+    Forests are split into parts only when there are too few of them to keep the cores busy.
+    """
     spark = wanted[0][0].sparkSession
     ensure_checkpoint_dir(spark)
-    parts = [(i, rows, part) for i, (rows, params) in enumerate(wanted) for part in forest_parts(params, n_rows)]
+    parts = [(i, rows, part) for i, (rows, params) in enumerate(wanted)
+             for part in (forest_parts(params, n_rows) if len(wanted) < PARTS else [params])]
     with ThreadPool(PARTS) as pool:
         fitted = pool.map(inheritable_thread_target(spark)(lambda part: forest_estimator(part[2]).fit(part[1])), parts, chunksize=1)
     return [Forest([model for (of, _, _), model in zip(parts, fitted) if of == i]) for i in range(len(wanted))]
@@ -149,7 +156,7 @@ def fit_forests(wanted: Sequence[tuple[DataFrame, ForestParams]], n_rows: int) -
 
 def fit_random_forest(train: DataFrame, params: ForestParams = ForestParams(), partitions: int | None = None) -> Forest:
     """Fit the random forest on the feature set in a fixed order."""
-    rows = forest_rows(train, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = forest_rows(train, params, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return fit_forests([(rows, params)], rows.count())[0]
     finally:

@@ -54,9 +54,10 @@ def test_forest_fitted_in_parts_votes_as_one(spark, feature_set, tmp_path, monke
     assert ML.load_forest(f"{tmp_path}/single").getNumTrees == 3
 
 
-def test_deep_forests_use_fewer_partitions_than_cores(spark, feature_set):
+def test_deep_forests_use_fewer_partitions_than_cores(spark, feature_set, monkeypatch):
     assert [p.num_trees for p in ML.forest_parts(ML.ForestParams(), 100_000)] == [25] * 4
-    assert ML.forest_rows(feature_set).rdd.getNumPartitions() == max(2, -(-spark.sparkContext.defaultParallelism // ML.PARTS))
+    monkeypatch.setattr(ML, "NODES_IN_PART", 100)
+    assert ML.forest_rows(feature_set, ML.ForestParams()).rdd.getNumPartitions() == max(2, -(-spark.sparkContext.defaultParallelism // ML.PARTS))
 
 
 def test_training_rows_take_two_partitions_for_each_core_at_most(spark):
