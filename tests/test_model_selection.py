@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
+from pixelsieve.operators import models
 from pixelsieve.operators.inference import JoinedBackbones, OnnxBackbone, PooledProjectionBackbone
 from pixelsieve.operators.models import ForestParams
 from pixelsieve.operators.tuning import choose_forest
@@ -53,6 +55,18 @@ def test_ties_go_to_the_smaller_forest(spark):
     assert choice.best == (3, 2) and set(choice.accuracies.values()) == {1.0} and len(choice.model.trees) == 3
 
 
+def test_large_tables_are_searched_on_few_partitions(spark, monkeypatch):
+    seen, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(models, "NODES_IN_PART", 1)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows, *more: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows, *more))
+    rng = np.random.default_rng(4)
+    # Made-up embeddings: the first value tells the label, apart from every fifth row.
+    rows = [(f"o{i}", [float(i % 2) if i % 5 else 0.5, *rng.random(3).tolist()], i % 2) for i in range(120)]
+    choice = choose_forest(spark.createDataFrame(rows, "origin string, embedding array<float>, label int"), [(4, 2), (8, 3)])
+    assert len(seen) >= 7 and max(seen) == 2
+    assert all(0.75 <= x <= 1 for x in choice.accuracies.values()) and len(choice.model.trees) == choice.best[0]
+
+
 def made_up_images(n: int, seed: int = 3) -> list[tuple]:
     """Made-up corpus: generated images are bright, photographs dark; one buffer is too short."""
     rng = random.Random(seed)
