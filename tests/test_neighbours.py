@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelsieve.operators.features import feature_set
-from pixelsieve.operators.neighbours import suspect_labels
+from pixelsieve.operators.neighbours import packed, suspect_labels, unpacked
 from pixelsieve.plans import feature_jobs
 from pixelsieve.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -51,6 +52,15 @@ def test_planted_labels_and_recall_of_a_large_index(spark):
     assert len(suspects & planted) >= 0.9 * (len(planted) - 1) and len(suspects - planted) <= 60
 
 
+def test_embeddings_are_compressed_without_loss():
+    # Made-up embeddings: a third of the values are zeros.
+    values = np.random.default_rng(3).random((50, 1280)).astype(np.float32) * 3 - 1
+    values[values < 0] = 0
+    sent = packed(values)
+    assert max(len(x) for x in sent.to_pylist()) < 0.8 * 4 * 1280
+    assert np.array_equal(unpacked(pa.chunked_array([sent]), 1280), values)
+
+
 def test_single_row_has_no_neighbours(spark):
     table = spark.createDataFrame([("a", 1, [1.0, 2.0])], "origin string, label int, embedding array<float>")
     assert [tuple(r) for r in suspect_labels(table).collect()] == [("a", 1, [], None, False)]
